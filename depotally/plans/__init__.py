@@ -3,7 +3,7 @@
 Some queries ship with reference SQL (`<query>.sql` beside the module that
 builds them) that states the same result for a second engine, such as
 DuckDB, over the same tables registered as views.  `reference_sql` returns
-that text with `{name}` placeholders expanded from the other files.
+that text with `{{name}}` placeholders expanded from the other files.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{(\w+)\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_sql_names() -> list[str]:

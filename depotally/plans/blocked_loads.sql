@@ -1,6 +1,6 @@
 -- Per log date, tables with a direct or indirect upstream lacking a success row on that date.
 WITH closure AS (
-  SELECT table_name AS up, downstream_table AS table_name FROM ({downstream_closure}) AS c
+  SELECT table_name AS up, downstream_table AS table_name FROM ({{downstream_closure}}) AS c
 ), dates AS (
   SELECT DISTINCT cob_dt FROM load_log
 ), ok AS (

@@ -1,6 +1,6 @@
 -- Deposit totals per relationship-manager branch and date, on dates the CRM snapshot covers.
 WITH details AS (
-  SELECT * FROM ({deposit_details}) AS d WHERE cob_dt IN (SELECT cob_dt FROM crm_customer_daily)
+  SELECT * FROM ({{deposit_details}}) AS d WHERE cob_dt IN (SELECT cob_dt FROM crm_customer_daily)
 ), branches AS (
   SELECT DISTINCT cif, cid, cob_dt, rm_branch_id FROM crm_customer_daily
 )

@@ -2,7 +2,7 @@
 WITH source AS (
   SELECT * FROM deposit_daily
 ), target AS (
-  {deposit_details}
+  {{deposit_details}}
 ), s AS (
   SELECT cob_dt, COUNT(*) AS source_rows,
          CAST(COUNT(DISTINCT cid) + MAX(CASE WHEN cid IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS source_keys

@@ -1,8 +1,8 @@
 -- Deposit summary against the deposit detail fact per date.
 WITH source AS (
-  {deposit_details}
+  {{deposit_details}}
 ), target AS (
-  {deposit_summary}
+  {{deposit_summary}}
 ), s AS (
   SELECT cob_dt, COUNT(*) AS source_rows,
          CAST(COUNT(DISTINCT cid) + MAX(CASE WHEN cid IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS source_keys

@@ -2,7 +2,7 @@
 -- per account, its latest history row loaded on or before that date, kept
 -- when it is an insert or update.
 WITH history AS (
-{curated_customer}
+{{curated_customer}}
 ), latest AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY cif, cid ORDER BY load_dt DESC) AS rn
   FROM history

@@ -1,7 +1,7 @@
 -- The customer current table after merging every date's change rows in date
 -- order: per account, its latest history row, kept when it is an insert or update.
 WITH history AS (
-{curated_customer}
+{{curated_customer}}
 ), latest AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY cif, cid ORDER BY load_dt DESC) AS rn FROM history
 )

@@ -1,6 +1,6 @@
 -- Deposit fact rolled up to customers per date; an account's net transfer is taken once.
 WITH details AS (
-{deposit_details}
+{{deposit_details}}
 ), per_account AS (
   SELECT cif, cid, cob_dt, COUNT(DISTINCT (type, close_date)) AS positions,
          SUM(dly_casa) AS casa, SUM(dly_short_term_deposit + dly_long_term_deposit) AS term,

@@ -2,7 +2,7 @@
 -- position; position-dates with several detail rows are set aside.  A missing
 -- day or NULL adds 0; averages divide by the calendar days elapsed in the period.
 WITH details AS (
-{deposit_details}
+{{deposit_details}}
 ), counted AS (
   SELECT *, COUNT(*) OVER (PARTITION BY cif, cid, type, close_date, cob_dt) AS detail_rows
   FROM details

@@ -2,7 +2,7 @@
 -- NULL unless the position has a row with a value on every day of the period
 -- so far (a NULL net transfer counts as present).
 WITH details AS (
-{deposit_details}
+{{deposit_details}}
 ), counted AS (
   SELECT *, COUNT(*) OVER (PARTITION BY cif, cid, type, close_date, cob_dt) AS detail_rows
   FROM details

@@ -4,7 +4,7 @@ WITH RECURSIVE edges AS (
 ), tables AS (
   SELECT src AS table_name FROM edges UNION SELECT dst FROM edges
 ), closure AS (
-  SELECT table_name, downstream_table FROM ({downstream_closure}) AS c
+  SELECT table_name, downstream_table FROM ({{downstream_closure}}) AS c
 ), affected AS (
   SELECT table_name FROM closure WHERE table_name = downstream_table
   UNION
