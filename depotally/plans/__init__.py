@@ -1,22 +1,5 @@
-"""Jobs and reports built from the operators.
+"""Jobs and reports built from the operators, with their reference SQL."""
 
-Some queries ship with reference SQL (`<query>.sql` beside the module that
-builds them) that states the same result for a second engine, such as
-DuckDB, over the same tables registered as views.  `reference_sql` returns
-that text with `{{name}}` placeholders expanded from the other files.
-"""
+from depotally.reference import reference_sql, reference_sql_names
 
-from __future__ import annotations
-
-import re
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+__all__ = ["reference_sql", "reference_sql_names"]
