@@ -8,7 +8,8 @@ deposit_summary: the details with month-, quarter- and year-to-date sums and
 averages per position.
 
 Plan shape.  Deposit rows are hash-partitioned once on (cif, cid, cob_dt), the
-join key with the transfers, and aggregated in place; transfers are
+join key with the transfers, and aggregated in place to a row count and a
+balance sum per group, from which every measure follows; transfers are
 aggregated map-side first, so a hot account costs one row per task before
 the shuffle.  The join then needs no further exchange.  The summary shuffles
 the details once on the position and runs the conflict check and all
@@ -91,19 +92,29 @@ def date_range(df: DataFrame, first: str | dt.date | None, last: str | dt.date |
 def position_totals(deposits: DataFrame, colocate: bool = True) -> DataFrame:
     """Sum the deposit rows of each position, rate and date.
 
-    NULL keys group together and repeated rows all count.  With `colocate`
-    the rows are first hash-partitioned on (cif, cid, cob_dt) so that the
-    join with the transfers reuses the partitioning.
+    NULL keys group together and repeated rows all count.  Type, close date,
+    rate and date are grouping keys, so every per-row factor is constant
+    within a group: the buckets, profit, days and estimated profit follow
+    exactly from two aggregates, the row count and the balance sum (for
+    example the sum of balance x rate is rate x the balance sum).  Decimal
+    products are exact, so this equals summing per row.
+
+    With `colocate` the rows are first hash-partitioned on (cif, cid,
+    cob_dt) so that the join with the transfers reuses the partitioning.
     """
     src = deposits.repartition(*ACCOUNT_DAY) if colocate else deposits
+    sums = src.groupBy(*POSITION, "interest_rate", "cob_dt").agg(
+        F.sum("balance").alias("_balance"), F.count(F.lit(1)).alias("_rows"))
     days = days_to_maturity()
-    return src.groupBy(*POSITION, "interest_rate", "cob_dt").agg(
-        F.sum(demand_balance()).alias("dly_casa"),
-        F.sum(short_term_balance()).alias("dly_short_term_deposit"),
-        F.sum(long_term_balance()).alias("dly_long_term_deposit"),
-        F.sum(daily_profit()).alias("dly_profits"),
-        F.sum(days).alias("nbr_remain_day"),
-        F.sum(estimated_profit(days)).alias("es_profits"),
+    balance = F.col("_balance")
+    return sums.select(
+        *POSITION, "interest_rate", "cob_dt",
+        demand_balance(balance=balance).alias("dly_casa"),
+        short_term_balance(balance=balance).alias("dly_short_term_deposit"),
+        long_term_balance(balance=balance).alias("dly_long_term_deposit"),
+        daily_profit(balance=balance).alias("dly_profits"),
+        (F.col("_rows") * days).alias("nbr_remain_day"),
+        (F.col("_rows") * estimated_profit(days)).alias("es_profits"),
     )
 
 

@@ -30,14 +30,19 @@ def _dec(c: Column, t: str = "decimal(38,2)") -> Column:
 def customer_deposit_summary(details: DataFrame) -> DataFrame:
     """Per customer and date: positions, accounts, demand and term balances, net transfers.
 
-    The account's net transfer repeats on each of its positions, so it is
-    taken once per account before summing over the customer's accounts.
+    Rolled up in three levels: position, account, customer.  The first two
+    group by supersets of (cif, cid, cob_dt), the partitioning the detail
+    fact already has, so only the last level shuffles.  The account's net
+    transfer repeats on each of its positions, so it is taken once per
+    account before summing over the customer's accounts.
     """
-    per_account = details.groupBy(*ACCOUNT_DAY).agg(
-        F.count_distinct(F.struct("type", "close_date")).alias("positions"),
+    per_position = details.groupBy(*ACCOUNT_DAY, "type", "close_date").agg(
         F.sum("dly_casa").alias("casa"),
         F.sum(F.col("dly_short_term_deposit") + F.col("dly_long_term_deposit")).alias("term"),
         F.max("dly_funs_transfer").alias("flow"))
+    per_account = per_position.groupBy(*ACCOUNT_DAY).agg(
+        F.count(F.lit(1)).alias("positions"), F.sum("casa").alias("casa"),
+        F.sum("term").alias("term"), F.max("flow").alias("flow"))
     return per_account.groupBy("cif", "cob_dt").agg(
         F.sum("positions").cast("bigint").alias("positions"),
         F.count(F.lit(1)).alias("accounts"),
@@ -71,34 +76,45 @@ def branch_deposit_totals(details: DataFrame, crm: DataFrame) -> DataFrame:
     """Deposit totals per relationship-manager branch and date.
 
     Detail rows of dates the CRM snapshot covers take the branch of their
-    account's CRM row; accounts without one fall in the NULL branch.
+    account's CRM row; accounts without one fall in the NULL branch.  Sums
+    are taken per account first, so the branch level counts accounts with a
+    plain count.
     """
     crm_dates = crm.select("cob_dt").distinct()
     branches = crm.select(*ACCOUNT_DAY, "rm_branch_id").distinct()
-    rows = details.join(crm_dates, "cob_dt", "left_semi").join(branches, ACCOUNT_DAY, "left")
-    return rows.groupBy("rm_branch_id", "cob_dt").agg(
-        F.count_distinct(F.struct(*ACCOUNT)).alias("accounts"),
-        _dec(F.sum("dly_casa")).alias("casa"),
-        _dec(F.sum("dly_short_term_deposit")).alias("short_term"),
-        _dec(F.sum("dly_long_term_deposit")).alias("long_term"))
+    per_account = (details.join(crm_dates, "cob_dt", "left_semi")
+                   .join(branches, ACCOUNT_DAY, "left")
+                   .groupBy("rm_branch_id", *ACCOUNT_DAY).agg(
+                       F.sum("dly_casa").alias("casa"),
+                       F.sum("dly_short_term_deposit").alias("short_term"),
+                       F.sum("dly_long_term_deposit").alias("long_term")))
+    return per_account.groupBy("rm_branch_id", "cob_dt").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        _dec(F.sum("casa")).alias("casa"),
+        _dec(F.sum("short_term")).alias("short_term"),
+        _dec(F.sum("long_term")).alias("long_term"))
 
 
 def rm_book(deposits: DataFrame, crm: DataFrame) -> DataFrame:
-    """Accounts and demand / term balances managed by each relationship manager per date."""
+    """Accounts and demand / term balances managed by each relationship manager per date.
+
+    An account has one CRM row per date and a manager one name, so after
+    de-duplicating the CRM rows each account counts once; grouping by the
+    name as well keeps every aggregate a hash aggregate.
+    """
     balances = deposits.groupBy(*ACCOUNT_DAY).agg(
         F.sum(F.when(is_demand(), F.col("balance"))).alias("casa"),
         F.sum(F.when(is_term(), F.col("balance"))).alias("term"))
     book = crm.select("rm_id", "rm_name", *ACCOUNT_DAY).distinct().join(balances, ACCOUNT_DAY, "left")
-    return book.groupBy("rm_id", "cob_dt").agg(
-        F.max("rm_name").alias("rm_name"),
-        F.count_distinct(F.struct(*ACCOUNT)).alias("accounts"),
+    return book.groupBy("rm_id", "rm_name", "cob_dt").agg(
+        F.count(F.lit(1)).alias("accounts"),
         _dec(F.coalesce(F.sum("casa"), F.lit(0))).alias("casa"),
-        _dec(F.coalesce(F.sum("term"), F.lit(0))).alias("term"),
-    ).select("rm_id", "rm_name", "cob_dt", "accounts", "casa", "term")
+        _dec(F.coalesce(F.sum("term"), F.lit(0))).alias("term"))
 
 
 def product_mix(crm: DataFrame, products: DataFrame) -> DataFrame:
-    counts = crm.groupBy("product_id", "cob_dt").agg(F.count_distinct(F.struct(*ACCOUNT)).alias("accounts"))
+    accounts = crm.select("product_id", *ACCOUNT_DAY).distinct()
+    counts = accounts.groupBy("product_id", "cob_dt").agg(F.count(F.lit(1)).alias("accounts"))
     names = products.select("product_id", "cob_dt", "product_name", "status").distinct()
     return counts.join(names, ["product_id", "cob_dt"], "left").select(
         "product_id", "cob_dt", "accounts", "product_name", "status")
