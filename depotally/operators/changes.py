@@ -78,7 +78,8 @@ def _sides(snapshots: DataFrame, keys: list[str], date_col: str,
     snap = snapshots.repartition(*keys, date_col).distinct()
     row = F.struct(*[F.col(c) for c in columns])
     new_side = snap.select(*keys, F.col(date_col).alias("_at"), row.alias("_new"))
-    steps = load_steps(dates if dates is not None else snap, date_col)
+    # dates come straight from the input: a map-side distinct of one column
+    steps = load_steps(dates if dates is not None else snapshots.select(date_col), date_col)
     # one row per load date: bounded by the calendar, safe to broadcast
     old_side = (snap.join(F.broadcast(steps), F.col(date_col) == F.col("_from"))
                 .select(*keys, F.col("_to").alias("_at"), row.alias("_old")))
@@ -160,3 +161,20 @@ def merge_changes(current: DataFrame, changes: DataFrame, keys: list[str]) -> Da
     untouched = current.join(changes.select(*keys).distinct(), keys, "left_anti")
     upserts = changes.where(F.col("change_type").isin(INSERT, UPDATE)).select(*columns)
     return untouched.unionByName(upserts)
+
+
+# -- the three set operations the fused diff replaces -----------------------------------
+
+def deleted_rows(prev: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of `prev` whose key is absent from `new`, with their old values."""
+    return prev.join(new.select(*keys).distinct(), keys, "left_anti")
+
+
+def unchanged_rows(prev: DataFrame, new: DataFrame, date_col: str = "cob_dt") -> DataFrame:
+    """Rows present in both snapshots, compared without the date; NULL matches NULL."""
+    return new.drop(date_col).intersect(prev.drop(date_col))
+
+
+def upserted_rows(prev: DataFrame, new: DataFrame, keys: list[str], date_col: str = "cob_dt") -> DataFrame:
+    """Rows of `new` whose key is not unchanged: new keys and changed ones, with new values."""
+    return new.join(unchanged_rows(prev, new, date_col).select(*keys), keys, "left_anti")

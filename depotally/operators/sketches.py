@@ -29,14 +29,10 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(key: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             counts = batch[key].value_counts(dropna=False)
             counters = _trim(counters.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"key": counters.index.astype(object), "counter": counters.values.astype("int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"key": [None], "counter": [0], "rows": [rows]})
+        yield pd.DataFrame({"key": counters.index.astype(object), "counter": counters.values.astype("int64")})
     return summarize
 
 
@@ -51,10 +47,12 @@ def frequent_items(df: DataFrame, key: str, min_share: float, max_error: float)
     """
     k = int(2 / max_error) + 1
     key_type = df.schema[key].dataType.simpleString()
-    summaries = df.select(key).mapInPandas(_summaries(key, k), f"key {key_type}, counter bigint, rows bigint")
-    total = summaries.select(F.sum("rows")).scalar()
+    summaries = df.select(key).mapInPandas(_summaries(key, k), f"key {key_type}, counter bigint")
+    # the row count comes from the input itself (for Parquet, from file metadata),
+    # so the summaries are computed once
+    total = df.select(F.count(F.lit(1))).scalar()
     under = total * F.lit(max_error / 2)
-    merged = (summaries.where(F.col("rows") == 0).groupBy("key")
+    merged = (summaries.groupBy("key")
               .agg(F.sum("counter").alias("counter")))
     # true count lies in [counter, counter + N * max_error / 2]; report the middle
     est = (F.col("counter") + under / 2) / total
