@@ -106,3 +106,13 @@ def test_hourly_counts_run(spark, sf001):
     batch = messages.good_messages(messages.classify_messages(
         spark.read.parquet(os.path.join(sf001, "load_messages.parquet"))))
     assert df.agg(F.sum("messages")).first()[0] <= batch.count()
+
+
+def test_stream_table_reads_a_folder_of_part_files(spark, sf001, scratch):
+    from depotally.sources.catalog import stream_table
+    spark.read.parquet(os.path.join(sf001, "dda_transfers.parquet")).repartition(3).write.parquet(
+        os.path.join(scratch, "dda_transfers.parquet"))
+    sink, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    facts.run_net_transfers(stream_table(spark, scratch, "dda_transfers"), sink, chk)
+    got = facts.read_net_transfers(spark, sink).collect()
+    assert_same_rows(got, duck(sf001, reference_sql("stream_net_transfers")), "folder source")
