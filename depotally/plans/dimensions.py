@@ -81,49 +81,60 @@ class LoadRefused(RuntimeError):
     """The requested date cannot be loaded on top of the stored tables."""
 
 
+def current_version(current_root: str, day: str | dt.date) -> str:
+    """Folder holding the current table as it stood after loading `day`."""
+    return f"{current_root.rstrip('/')}/load_dt={day}"
+
+
+def current_table(spark: SparkSession, current_root: str, log_path: str, table_name: str) -> DataFrame | None:
+    """The current table of the last load the log records as successful, or None before any."""
+    last = last_loaded(spark, log_path, table_name)
+    return None if last is None else spark.read.parquet(current_version(current_root, last))
+
+
 def load_dimension(spark: SparkSession, snapshots: DataFrame, day: str, dim: Dimension,
-                   current_path: str, history_path: str, log_path: str,
+                   current_root: str, history_path: str, log_path: str,
                    table_name: str, job_id: int, history: str = "after") -> str:
     """Load the snapshot of business date `day` into a type-4 dimension.
 
-    Order of writes: history partition load_dt = day (replaced, so a rerun
-    after a failure rewrites it), then the current table, then the success
-    row in the load log.  Returns "loaded" or "unchanged"; a rerun of the
-    last loaded date with the same snapshot writes nothing, and a different
-    snapshot or an earlier date is refused.
+    Writes, in order: the history partition load_dt = day (replaced, so a
+    rerun after a failure rewrites it), the current table as a new version
+    `load_dt=day` under `current_root`, and the success row in the load log,
+    which makes the new version the current one.  A failure at any point
+    leaves the previous version current and the load can simply be rerun.
+    Returns "loaded" or "unchanged": a rerun of the last loaded date with the
+    same snapshot writes nothing, while a different snapshot for it or an
+    earlier date is refused.
     """
     snap = snapshots.where(F.col("cob_dt") == F.lit(day).cast("date")).distinct()
     last = last_loaded(spark, log_path, table_name)
     target = dt.date.fromisoformat(day)
-    current = read_if_exists(spark, current_path)
     if last is not None and last > target:
         raise LoadRefused(f"{table_name}: {day} is before the loaded date {last}")
+    current = None if last is None else spark.read.parquet(current_version(current_root, last))
     if last == target:
-        if current is not None and _same_rows(current.select(*snap.columns), snap):
+        if _same_rows(current.select(*snap.columns), snap):
             return "unchanged"
         raise LoadRefused(f"{table_name}: {day} is already loaded with other rows")
     if current is None:
         current = spark.createDataFrame([], snap.schema)
     changes = snapshot_diff(current.select(*snap.columns), snap, dim.keys, dim.attrs, day, history)
     overwrite_dates(changes, history_path, "load_dt")
-    replace_table(snap, current_path)
-    append_success(snap.select(F.lit(day).cast("date").alias("cob_dt")).limit(1),
-                   log_path, job_id, table_name)
+    replace_table(snap, current_version(current_root, day))
+    append_success(snap.sparkSession.createDataFrame([(day,)], "cob_dt string")
+                   .select(F.col("cob_dt").cast("date")), log_path, job_id, table_name)
     return "loaded"
 
 
-def merge_into_current(spark: SparkSession, changes: DataFrame, dim: Dimension,
-                       current_path: str, staging_path: str) -> None:
-    """Merge one date's change rows into the stored current table.
+def merge_into_current(spark: SparkSession, changes: DataFrame, dim: Dimension, current_root: str,
+                       prev_day: str, day: str) -> None:
+    """Merge the change rows of `day` into the current version of `prev_day`, as version `day`.
 
-    The merged table is first written to `staging_path`, a fresh folder, then
-    copied over current, because a table cannot be overwritten while it is
-    being read.
+    Inserts and updates replace their key's row, deletes remove it; the
+    previous version is read, never overwritten.
     """
-    current = spark.read.parquet(current_path)
-    merged = merge_changes(current, changes, dim.keys)
-    replace_table(merged, staging_path)
-    replace_table(spark.read.parquet(staging_path), current_path)
+    current = spark.read.parquet(current_version(current_root, prev_day))
+    replace_table(merge_changes(current, changes, dim.keys), current_version(current_root, day))
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:

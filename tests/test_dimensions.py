@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from depotally.operators.changes import merge_changes, replay_changes, state_as_of
 from depotally.plans import dimensions as dims
 from depotally.plans import reference_sql
-from depotally.plans.dimensions import CUSTOMER, LoadRefused, load_dimension
+from depotally.plans.dimensions import (
+    CUSTOMER, LoadRefused, current_table, load_dimension, merge_into_current,
+)
 from tests.helpers import assert_same_rows, duck
 
 QUERIES = [
@@ -105,9 +107,14 @@ def test_daily_job_equals_replay(spark, scratch):
         "cif", "cid", "name", "age", "sex", "priority", "cob_dt", "change_type", "load_dt")
     assert_same_rows(stored.collect(),
                      replay_changes(snaps, CUSTOMER.keys, CUSTOMER.attrs).collect(), "history")
-    current = spark.read.parquet(paths["current"])
+    current = current_table(spark, paths["current"], paths["log"], "crt_cif")
     assert_same_rows(current.collect(), snaps.where(F.col("cob_dt") == D3).distinct().collect(),
                      "current")
+    # merging D3's change rows into the version of D2 gives the same table
+    history = replay_changes(snaps, CUSTOMER.keys, CUSTOMER.attrs).where(F.col("load_dt") == D3)
+    merge_into_current(spark, history, CUSTOMER, paths["current"], str(D2), "merged")
+    merged = spark.read.parquet(os.path.join(paths["current"], "load_dt=merged")).drop("cob_dt")
+    assert_same_rows(merged.collect(), current.drop("cob_dt").collect(), "merged")
     log = spark.read.parquet(paths["log"]).collect()
     assert sorted(r.cob_dt for r in log) == [D1, D2, D3] and {r.status for r in log} == {"S"}
 
