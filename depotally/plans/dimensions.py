@@ -103,12 +103,15 @@ def load_dimension(spark: SparkSession, snapshots: DataFrame, day: str, dim: Dim
     which makes the new version the current one.  A failure at any point
     leaves the previous version current and the load can simply be rerun.
     Returns "loaded" or "unchanged": a rerun of the last loaded date with the
-    same snapshot writes nothing, while a different snapshot for it or an
-    earlier date is refused.
+    same snapshot writes nothing, while a different snapshot for it, an
+    earlier date, or a key with two different rows on the date is refused.
     """
     snap = snapshots.where(F.col("cob_dt") == F.lit(day).cast("date")).distinct()
     last = last_loaded(spark, log_path, table_name)
     target = dt.date.fromisoformat(day)
+    clashes = snap.groupBy(*dim.keys).count().where(F.col("count") > 1).limit(1).collect()
+    if clashes:
+        raise LoadRefused(f"{table_name}: key {list(clashes[0])[:-1]} has several rows on {day}")
     if last is not None and last > target:
         raise LoadRefused(f"{table_name}: {day} is before the loaded date {last}")
     current = None if last is None else spark.read.parquet(current_version(current_root, last))

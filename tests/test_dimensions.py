@@ -102,6 +102,9 @@ def test_daily_job_equals_replay(spark, scratch):
     changed = snaps.union(spark.createDataFrame([("c9", "z", "Zed", 1, "nam", 1, D2)], CUST))
     with pytest.raises(LoadRefused):
         load(D2, changed)                                 # same date, other rows
+    clash = snaps.union(spark.createDataFrame([("c1", "a", "Other", 1, "nam", 1, D3)], CUST))
+    with pytest.raises(LoadRefused):
+        load(D3, clash)                                   # one key, two different rows
     assert load(D3) == "loaded"
     stored = spark.read.parquet(paths["history"]).select(
         "cif", "cid", "name", "age", "sex", "priority", "cob_dt", "change_type", "load_dt")

@@ -116,3 +116,25 @@ def test_stream_table_reads_a_folder_of_part_files(spark, sf001, scratch):
     facts.run_net_transfers(stream_table(spark, scratch, "dda_transfers"), sink, chk)
     got = facts.read_net_transfers(spark, sink).collect()
     assert_same_rows(got, duck(sf001, reference_sql("stream_net_transfers")), "folder source")
+
+
+def test_hourly_counts_drop_messages_after_the_lateness_bound(spark, scratch):
+    """Messages made up for the test: two files, the second with one late and one timely message."""
+    import datetime as dt
+    schema = "partition int, offset bigint, key binary, value binary, topic string, timestamp timestamp_ntz"
+    source, sink, chk = (os.path.join(scratch, n) for n in ("src", "out", "chk"))
+
+    def batch(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(source, name))
+
+    def msg(offset, hour, minute):
+        return (0, offset, None, b"message_crt_cif", "dl_table_ready", dt.datetime(2024, 1, 1, hour, minute))
+
+    batch([msg(1, 8, 10), msg(2, 8, 50), msg(3, 10, 30)], "a")
+    stream = spark.readStream.schema(schema).parquet(os.path.join(source, "*"))
+    messages.run_hourly_counts(stream, sink, chk)
+    batch([msg(4, 8, 20), msg(5, 9, 40), msg(6, 12, 5)], "b")      # 08:20 is past the bound
+    stream = spark.readStream.schema(schema).parquet(os.path.join(source, "*"))
+    messages.run_hourly_counts(stream, sink, chk)
+    got = {(r.window_start.hour, r.messages) for r in spark.read.parquet(sink).collect()}
+    assert (8, 2) in got and (9, 1) in got
