@@ -138,3 +138,11 @@ def test_hourly_counts_drop_messages_after_the_lateness_bound(spark, scratch):
     messages.run_hourly_counts(stream, sink, chk)
     got = {(r.window_start.hour, r.messages) for r in spark.read.parquet(sink).collect()}
     assert (8, 2) in got and (9, 1) in got
+
+
+def test_bounded_state_gives_the_same_totals_without_late_rows(spark, sf001, scratch):
+    sink, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    from depotally.sources.catalog import stream_table
+    facts.run_net_transfers(stream_table(spark, sf001, "dda_transfers"), sink, chk, lateness="400 days")
+    got = facts.read_net_transfers(spark, sink).collect()
+    assert_same_rows(got, duck(sf001, reference_sql("stream_net_transfers")), "bounded state")
