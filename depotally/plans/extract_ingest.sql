@@ -18,7 +18,7 @@ WITH data AS (
          CASE WHEN regexp_full_match(cob_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(TRY_STRPTIME(cob_dt, '%Y-%m-%d') AS DATE) END AS cob_d
   FROM fields
-), judged AS (
+), checked AS (
   SELECT *,
          CASE WHEN n <> 8 THEN 'field_count'
               WHEN (balance IS NOT NULL AND NOT regexp_full_match(balance, '-?[0-9]+(\.[0-9]{0,2})?'))
@@ -31,5 +31,5 @@ WITH data AS (
 )
 SELECT file_name, line_number, cif, cid, status, TRY_CAST(balance AS DECIMAL(18,2)) AS balance, type,
        close_d AS close_date, TRY_CAST(interest_rate AS DECIMAL(9,4)) AS interest_rate, cob_d AS cob_dt
-FROM judged
+FROM checked
 WHERE reason IS NULL

@@ -64,23 +64,3 @@ def assert_same_rows(actual: list, expected: list, label: str = "") -> None:
         assert len(g) == len(w), f"{label}: row width {len(g)} vs {len(w)}"
         if not all(_same(x, y) for x, y in zip(g, w)):
             raise AssertionError(f"{label}: row {i} differs\n got  {g}\n want {w}")
-
-
-def columns_of(contract: str) -> list[tuple[str, str]]:
-    """Parse 'a STRING, b DECIMAL(28,2)' into [(name, type)]."""
-    out, depth, cur = [], 0, ""
-    for ch in contract:
-        if ch == "," and depth == 0:
-            out.append(cur.strip())
-            cur = ""
-            continue
-        depth += ch == "(" or ch == "<"
-        depth -= ch == ")" or ch == ">"
-        cur += ch
-    if cur.strip():
-        out.append(cur.strip())
-    return [tuple(c.split(" ", 1)) for c in out]
-
-
-def spark_types(df) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
