@@ -95,6 +95,19 @@ def branch_deposit_totals(details: DataFrame, crm: DataFrame) -> DataFrame:
         _dec(F.sum("long_term")).alias("long_term"))
 
 
+def branch_deposit_report(totals: DataFrame, branches: DataFrame) -> DataFrame:
+    """Branch deposit totals with the branch's name and address on the same date.
+
+    The branch snapshot holds one row per branch and date (repeats are
+    copies), so the join adds at most one name per totals row; the NULL
+    branch and branches missing from the snapshot keep NULL names.
+    """
+    names = branches.select(F.col("branch_id").alias("rm_branch_id"), "cob_dt",
+                            "branch_name", "address").distinct()
+    return totals.join(names, ["rm_branch_id", "cob_dt"], "left").select(
+        "rm_branch_id", "branch_name", "address", "cob_dt", "accounts", "casa", "short_term", "long_term")
+
+
 def rm_book(deposits: DataFrame, crm: DataFrame) -> DataFrame:
     """Accounts and demand / term balances managed by each relationship manager per date.
 
@@ -306,6 +319,10 @@ def query_branch_deposit_totals(spark: SparkSession, base: str) -> DataFrame:
     return branch_deposit_totals(dep.query_deposit_details(spark, base), _t(spark, base, "crm_customer_daily"))
 
 
+def query_branch_deposit_report(spark: SparkSession, base: str) -> DataFrame:
+    return branch_deposit_report(query_branch_deposit_totals(spark, base), _t(spark, base, "branch_daily"))
+
+
 def query_rm_book(spark: SparkSession, base: str) -> DataFrame:
     return rm_book(_t(spark, base, "deposit_daily"), _t(spark, base, "crm_customer_daily"))
 

@@ -13,6 +13,7 @@ QUERIES = [
     ("portfolio_daily_totals", rp.query_portfolio_daily_totals),
     ("top_customers_ytd", rp.query_top_customers_ytd),
     ("branch_deposit_totals", rp.query_branch_deposit_totals),
+    ("branch_deposit_report", rp.query_branch_deposit_report),
     ("rm_book", rp.query_rm_book),
     ("product_mix", rp.query_product_mix),
     ("maturity_ladder", rp.query_maturity_ladder),
