@@ -27,7 +27,7 @@ from depotally.operators.changes import (
 )
 from depotally.plans.load_log import append_success, last_loaded
 from depotally.sources.catalog import read_table
-from depotally.sources.sinks import overwrite_dates, read_if_exists, replace_table
+from depotally.sources.sinks import overwrite_dates, replace_table
 
 
 @dataclass(frozen=True)
