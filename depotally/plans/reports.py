@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from depotally.functions.dates import business_date
 from depotally.functions.deposits import is_demand, is_term, term_months
 from depotally.operators.changes import load_steps
+from depotally.operators.periods import attach_prior_day
 from depotally.operators.quality import union_all
 from depotally.plans import deposits as dep
 from depotally.sources.catalog import ACCOUNT, DATED_TABLE_KEYS, POSITION, read_table
@@ -159,23 +160,10 @@ def unknown_deposit_types(deposits: DataFrame) -> DataFrame:
 
 # -- day-over-day comparisons -------------------------------------------------------
 
-def _with_previous_day(daily: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Attach each key's values of the calendar day before, where it had a row then.
-
-    `daily` holds one row per key and date and is already partitioned by
-    the key, so the ordering window adds a sort but no shuffle.
-    """
-    w = Window.partitionBy(*keys).orderBy("cob_dt")
-    prev_day = F.lag("cob_dt").over(w)
-    out = daily.select("*", prev_day.alias("_prev_dt"),
-                       *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols])
-    return out.where(F.col("_prev_dt") == F.date_sub("cob_dt", 1))
-
-
 def balance_movements(deposits: DataFrame) -> DataFrame:
     daily = (deposits.repartition(*POSITION)
              .groupBy(*POSITION, "cob_dt").agg(F.sum("balance").alias("balance")))
-    paired = _with_previous_day(daily, POSITION, ["balance"])
+    paired = attach_prior_day(daily, POSITION, ["balance"])
     return paired.select(*POSITION, "cob_dt",
                          F.col("_prev_balance").cast("decimal(28,2)").alias("balance_prev"),
                          F.col("balance").cast("decimal(28,2)").alias("balance"),
@@ -190,7 +178,7 @@ def rate_changes(deposits: DataFrame) -> DataFrame:
                   F.max("interest_rate").alias("rate"))
              .withColumn("rate", F.when((F.col("_rates") == 1) & (F.col("_nulls") == 0), F.col("rate")))
              .drop("_rates", "_nulls"))
-    paired = _with_previous_day(daily, POSITION, ["rate"])
+    paired = attach_prior_day(daily, POSITION, ["rate"])
     return (paired.where(F.col("rate").isNotNull() & F.col("_prev_rate").isNotNull()
                          & (F.col("rate") != F.col("_prev_rate")))
             .select(*POSITION, "cob_dt", F.col("_prev_rate").alias("old_rate"),
