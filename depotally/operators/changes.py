@@ -75,7 +75,8 @@ def _history_rows(classified: DataFrame, columns: list[str], history: str,
 def _sides(snapshots: DataFrame, keys: list[str], date_col: str,
            dates: DataFrame | None) -> tuple[DataFrame, DataFrame, list[str]]:
     columns = snapshots.columns
-    snap = snapshots.repartition(*keys, date_col).distinct()
+    # exact repeats are dropped map-side before any shuffle
+    snap = snapshots.distinct()
     row = F.struct(*[F.col(c) for c in columns])
     new_side = snap.select(*keys, F.col(date_col).alias("_at"), row.alias("_new"))
     # dates come straight from the input: a map-side distinct of one column

@@ -7,15 +7,16 @@ account's net transfers of the day.
 deposit_summary: the details with month-, quarter- and year-to-date sums and
 averages per position.
 
-Plan shape.  Deposit rows are hash-partitioned once on (cif, cid, cob_dt), the
-join key with the transfers, and aggregated in place to a row count and a
-balance sum per group, from which every measure follows; transfers are
-aggregated map-side first, so a hot account costs one row per task before
-the shuffle.  The join then needs no further exchange.  The summary shuffles
-the details once on the position and runs the conflict check and all
-fifteen running windows over one sort.  Hash keys always include the position
-or the date, so a customer holding a large share of all rows spreads over many
-tasks.
+Plan shape.  Deposit rows are aggregated map-side to a row count and a
+balance sum per position, rate and date (every measure follows from those
+two) before they shuffle on that group key, which spreads even a hot
+account's positions over many tasks.  Transfers are aggregated map-side per
+account and date, so a hot account costs one row per task before the
+shuffle.  The join of the two aggregates is on (cif, cid, cob_dt); when one
+account-day holds a large share of the positions, as a corporate account
+does in a single-date load, adaptive execution splits that join partition.
+The summary shuffles the details once on the position and runs the conflict
+check and all fifteen running windows over one sort.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def date_range(df: DataFrame, first: str | dt.date | None, last: str | dt.date |
     return df
 
 
-def position_totals(deposits: DataFrame, colocate: bool = True) -> DataFrame:
+def position_totals(deposits: DataFrame, colocate: bool = False) -> DataFrame:
     """Sum the deposit rows of each position, rate and date.
 
     NULL keys group together and repeated rows all count.  Type, close date,
@@ -99,8 +100,11 @@ def position_totals(deposits: DataFrame, colocate: bool = True) -> DataFrame:
     example the sum of balance x rate is rate x the balance sum).  Decimal
     products are exact, so this equals summing per row.
 
-    With `colocate` the rows are first hash-partitioned on (cif, cid,
-    cob_dt) so that the join with the transfers reuses the partitioning.
+    By default the aggregate combines map-side before its shuffle.  With
+    `colocate` the raw rows are instead hash-partitioned on (cif, cid,
+    cob_dt) so that the join with the transfers reuses the partitioning: one
+    shuffle fewer, but every row of an account-day lands in one task, which
+    only suits loads spanning many dates.
     """
     src = deposits.repartition(*ACCOUNT_DAY) if colocate else deposits
     sums = src.groupBy(*POSITION, "interest_rate", "cob_dt").agg(

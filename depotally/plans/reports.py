@@ -161,8 +161,7 @@ def unknown_deposit_types(deposits: DataFrame) -> DataFrame:
 # -- day-over-day comparisons -------------------------------------------------------
 
 def balance_movements(deposits: DataFrame) -> DataFrame:
-    daily = (deposits.repartition(*POSITION)
-             .groupBy(*POSITION, "cob_dt").agg(F.sum("balance").alias("balance")))
+    daily = deposits.groupBy(*POSITION, "cob_dt").agg(F.sum("balance").alias("balance"))
     paired = attach_prior_day(daily, POSITION, ["balance"])
     return paired.select(*POSITION, "cob_dt",
                          F.col("_prev_balance").cast("decimal(28,2)").alias("balance_prev"),
@@ -171,8 +170,7 @@ def balance_movements(deposits: DataFrame) -> DataFrame:
 
 
 def rate_changes(deposits: DataFrame) -> DataFrame:
-    daily = (deposits.repartition(*POSITION)
-             .groupBy(*POSITION, "cob_dt")
+    daily = (deposits.groupBy(*POSITION, "cob_dt")
              .agg(F.count_distinct("interest_rate").alias("_rates"),
                   F.max(F.col("interest_rate").isNull().cast("int")).alias("_nulls"),
                   F.max("interest_rate").alias("rate"))

@@ -37,7 +37,7 @@ def test_asof_pushes_date_filters_and_prunes_columns(spark, sf001):
     assert "status" not in deposit_scan.split("ReadSchema")[1]
 
 
-def test_details_shuffle_deposit_rows_once(spark, sf001):
+def test_details_aggregate_before_they_shuffle(spark, sf001):
     plan = _plan(deposits.query_deposit_details(spark, sf001))
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert plan.count("Exchange hashpartitioning(cif") <= 2
+    assert "REPARTITION_BY_COL" not in plan
+    assert plan.count("partial_sum") >= 2          # deposits and transfers both combine map-side
