@@ -12,9 +12,9 @@ balance sum per position, rate and date (every measure follows from those
 two) before they shuffle on that group key, which spreads even a hot
 account's positions over many tasks.  Transfers are aggregated map-side per
 account and date, so a hot account costs one row per task before the
-shuffle.  The join of the two aggregates is on (cif, cid, cob_dt); when one
-account-day holds a large share of the positions, as a corporate account
-does in a single-date load, adaptive execution splits that join partition.
+shuffle.  The join of the two aggregates is on (cif, cid, cob_dt); an
+account-day holding a large share of the positions, as a corporate account
+does in a single-date load, is salted over several join partitions.
 The summary shuffles the details once on the position and runs the conflict
 check and all fifteen running windows over one sort.
 """
@@ -127,6 +127,46 @@ def net_transfers(transfers: DataFrame) -> DataFrame:
     return transfers.groupBy(*ACCOUNT_DAY).agg(F.sum(signed_transfer()).alias("dly_funs_transfer"))
 
 
+# An account-day is hot when it holds more than this share of all position
+# rows; there can be at most 1 / HOT_SHARE such keys, which bounds the
+# broadcast list of hot keys.
+HOT_SHARE = 0.001
+# Hot account-days are split over this many join partitions.
+HOT_SPLIT = 16
+
+
+def hot_account_days(rows: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Account-days holding more than `share` of all rows (at most 1 / share of them).
+
+    A map-side combined count over three columns; the total comes from the
+    input itself (Parquet metadata for a plain scan).
+    """
+    total = rows.select(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(*ACCOUNT_DAY).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total * F.lit(share)).select(*ACCOUNT_DAY, F.lit(True).alias("_hot"))
+
+
+def attach_net_transfers(positions: DataFrame, flows: DataFrame, hot: DataFrame,
+                         split: int = HOT_SPLIT) -> DataFrame:
+    """Left join of each position with its account's net transfer of the day.
+
+    The join key (cif, cid, cob_dt) can be hot: in a one-date load a large
+    corporate account holds a good share of all positions.  The positions of
+    hot account-days are spread over `split` salt values and their single
+    transfer row is copied to each; other keys keep salt 0, so the join
+    moves no extra rows for them.  The hot-key list is bounded by
+    construction (see `hot_account_days`), so it is broadcast.
+    """
+    hot = F.broadcast(hot)
+    salt = F.pmod(F.xxhash64("type", "close_date", "interest_rate"), F.lit(split))
+    salted = (positions.join(hot, ACCOUNT_DAY, "left")
+              .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(split - 1))).otherwise(F.array(F.lit(0)))
+    spread = (flows.join(hot, ACCOUNT_DAY, "left")
+              .withColumn("_salt", F.explode(copies)).drop("_hot"))
+    return salted.join(spread, [*ACCOUNT_DAY, "_salt"], "left").drop("_salt")
+
+
 def deposit_details(deposits: DataFrame, transfers: DataFrame,
                     first: str | None = None, last: str | None = None) -> DataFrame:
     """The daily deposit fact, optionally for the dates first..last only.
@@ -135,9 +175,10 @@ def deposit_details(deposits: DataFrame, transfers: DataFrame,
     when the account had none; transfers of accounts without a position that
     day are dropped (see orphan_transfers).
     """
-    positions = position_totals(date_range(deposits, first, last))
+    rows = date_range(deposits, first, last)
+    positions = position_totals(rows)
     flows = net_transfers(date_range(transfers, first, last))
-    joined = positions.join(flows, ACCOUNT_DAY, "left").withColumnRenamed(
+    joined = attach_net_transfers(positions, flows, hot_account_days(rows)).withColumnRenamed(
         "interest_rate", "dly_interest_rate")
     return _typed(joined, DETAIL_SCHEMA)
 

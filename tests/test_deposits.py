@@ -148,7 +148,11 @@ def test_conflicting_rates_are_set_aside(spark):
     assert conflicts == {"1": (2, 2), "2": (2, 2)}
 
 
-def test_summary_plan_has_one_exchange_per_input(spark, sf001):
+def test_summary_windows_share_one_shuffle_and_sort(spark, sf001):
+    import re
     plan = dep.query_deposit_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 3
+    by_position = re.findall(r"Exchange hashpartitioning\(cif#\d+, cid#\d+, type#\d+, close_date#\d+, \d+\)", plan)
+    assert len(by_position) == 1
+    window_part = plan.split("Exchange hashpartitioning(cif")[0]
+    assert window_part.count("Window [") == 4 and window_part.count("Sort [") == 1

@@ -29,12 +29,12 @@ def test_no_python_in_plans(spark, sf001, fn):
 def test_asof_pushes_date_filters_and_prunes_columns(spark, sf001):
     plan = _plan(deposits.query_deposit_summary_asof(spark, sf001, "2024-04-30"))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
-    assert len(scans) == 2
+    assert {"deposit_daily", "dda_transfers"} <= {t for s in scans for t in ("deposit_daily", "dda_transfers")
+                                                  if t in s}
     for scan in scans:
         assert "GreaterThanOrEqual(cob_dt,2024-01-01)" in scan
         assert "LessThanOrEqual(cob_dt,2024-04-30)" in scan
-    deposit_scan = next(s for s in scans if "deposit_daily" in s)
-    assert "status" not in deposit_scan.split("ReadSchema")[1]
+        assert "status" not in scan.split("ReadSchema")[1]
 
 
 def test_details_aggregate_before_they_shuffle(spark, sf001):
