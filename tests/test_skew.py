@@ -32,3 +32,19 @@ def test_hot_account_day_is_salted_and_whole(spark):
     assert len(hot_rows) == 3000 and all(r.dly_funs_transfer == 50 for r in hot_rows)
     assert sum(r.dly_short_term_deposit + r.dly_long_term_deposit for r in hot_rows) == sum(range(3000))
     assert all(r.dly_funs_transfer == -1 for r in rows if r.cid != "hot")
+
+
+def test_single_date_load_matches_plain_join(spark, sf01):
+    """On one business date the corporate account is hot; salting changes nothing in the rows."""
+    import os
+    from tests.helpers import assert_same_rows
+    deposits = spark.read.parquet(os.path.join(sf01, "deposit_daily.parquet"))
+    transfers = spark.read.parquet(os.path.join(sf01, "dda_transfers.parquet"))
+    day = "2024-04-30"
+    rows = dep.date_range(deposits, day, day)
+    assert dep.hot_account_days(rows).count() >= 1
+    salted = dep.deposit_details(deposits, transfers, day, day)
+    plain = dep.position_totals(rows).join(
+        dep.net_transfers(dep.date_range(transfers, day, day)), dep.ACCOUNT_DAY, "left")
+    plain = dep._typed(plain.withColumnRenamed("interest_rate", "dly_interest_rate"), dep.DETAIL_SCHEMA)
+    assert_same_rows(salted.collect(), plain.collect(), "single date")
