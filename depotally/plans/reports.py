@@ -77,18 +77,20 @@ def branch_deposit_totals(details: DataFrame, crm: DataFrame) -> DataFrame:
     """Deposit totals per relationship-manager branch and date.
 
     Detail rows of dates the CRM snapshot covers take the branch of their
-    account's CRM row; accounts without one fall in the NULL branch.  Sums
-    are taken per account first, so the branch level counts accounts with a
-    plain count.
+    account's CRM row; accounts without one fall in the NULL branch.  The
+    details are summed per account and date first, map-side, so the join
+    with the CRM rows meets one row per account-day on each side however
+    many positions a large account holds, and the branch level counts
+    accounts with a plain count.
     """
     crm_dates = crm.select("cob_dt").distinct()
     branches = crm.select(*ACCOUNT_DAY, "rm_branch_id").distinct()
-    per_account = (details.join(crm_dates, "cob_dt", "left_semi")
-                   .join(branches, ACCOUNT_DAY, "left")
-                   .groupBy("rm_branch_id", *ACCOUNT_DAY).agg(
+    per_account = (details.groupBy(*ACCOUNT_DAY).agg(
                        F.sum("dly_casa").alias("casa"),
                        F.sum("dly_short_term_deposit").alias("short_term"),
-                       F.sum("dly_long_term_deposit").alias("long_term")))
+                       F.sum("dly_long_term_deposit").alias("long_term"))
+                   .join(crm_dates, "cob_dt", "left_semi")
+                   .join(branches, ACCOUNT_DAY, "left"))
     return per_account.groupBy("rm_branch_id", "cob_dt").agg(
         F.count(F.lit(1)).alias("accounts"),
         _dec(F.sum("casa")).alias("casa"),
