@@ -18,11 +18,12 @@ from depotally.session import new_run_dir
 from depotally.sources.catalog import read_table
 
 MASK_WORDS = 12
-# Positions that count, of MASK_WORDS successive words.
+# Pairs of successive words that count, of MASK_WORDS words, by their first word.  Any word but the
+# first and last two is ignored by one mask or another.
 MASKS = (
-    (0, 1, 3, 4, 6, 8, 9, 11),
-    (0, 2, 3, 5, 7, 8, 10, 11),
-    (0, 1, 2, 5, 6, 9, 10, 11),
+    (0, 3, 7, 10),
+    (0, 4, 6, 10),
+    (0, 2, 8, 10),
 )
 
 # An overlap counts equal words and takes off DIFFERENT for each replaced one.
@@ -44,16 +45,18 @@ def seeds(hashes: str, among: list[int] | None = None) -> str:
 
     It is SQL because tens of thousands of literals take minutes to pass one by one.
     """
-    last = f"size({hashes}) - {MASK_WORDS}"
+    others = f"greatest(size({hashes}) - 1, 0)"
+    pairs = f"zip_with(slice({hashes}, 1, {others}), slice({hashes}, 2, {others}), (a, b) -> xxhash64(a, b))"
+    last = f"size(p) - {MASK_WORDS - 1}"
     places = f"CASE WHEN {last} >= 0 THEN sequence(0, {last}) ELSE CAST(array() AS array<int>) END"
     wanted = "" if among is None else f" IN ({', '.join(f'{seed}L' for seed in among) or 'NULL'})"
 
     def of(mask: int) -> str:
-        seed = f"xxhash64({mask}, {', '.join(f'get({hashes}, at + {k})' for k in MASKS[mask])})"
+        seed = f"xxhash64({mask}, {', '.join(f'get(p, at + {k})' for k in MASKS[mask])})"
         chosen = f"filter({places}, at -> {seed}{wanted})" if wanted else places
         return f"transform({chosen}, at -> struct({seed} AS seed, at AS at))"
 
-    return f"concat({', '.join(map(of, range(len(MASKS))))})"
+    return f"get(transform(array({pairs}), p -> concat({', '.join(map(of, range(len(MASKS))))})), 0)"
 
 
 def overlap(document: Column, item: Column, shift: Column) -> Column:
