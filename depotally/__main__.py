@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--staging", required=True)
     p.add_argument("--quarantine", required=True)
+    p.add_argument("--log")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -90,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
                                table, job, args.history_mode))
     elif args.command == "ingest":
         from depotally.plans.ingest import ingest_extract
-        ingest_extract(read_table(spark, args.tables, "extract_lines"), args.staging, args.quarantine)
+        ingest_extract(read_table(spark, args.tables, "extract_lines"), args.staging, args.quarantine, args.log)
     else:
         find_query(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -88,10 +88,13 @@ def check_load(source: DataFrame, target: DataFrame, key: str,
 
 
 def raise_on_failure(checks: DataFrame, label: str = "check") -> None:
-    """Raise when any row of a check result has passed = false."""
-    failed = checks.where(~F.col("passed")).limit(20).collect()
+    """Raise when any row of a check result has passed = false, naming all of them.
+
+    A check has one row per business date, so there are no more than the calendar has days.
+    """
+    failed = checks.where(~F.col("passed")).orderBy("cob_dt").collect()
     if failed:
-        raise AssertionError(f"{label} failed on {len(failed)}+ rows: {failed[:5]}")
+        raise AssertionError(f"{label} failed on {len(failed)} dates:\n" + "\n".join(map(str, failed)))
 
 
 def reconcile_counts(source: DataFrame, target: DataFrame, key: str,

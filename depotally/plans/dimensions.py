@@ -27,7 +27,7 @@ from depotally.operators.changes import (
 )
 from depotally.plans.load_log import append_success, last_loaded
 from depotally.sources.catalog import read_table
-from depotally.sources.sinks import overwrite_dates, replace_table
+from depotally.sources.sinks import read_if_exists, replace_partition, replace_table
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,9 @@ def load_dimension(spark: SparkSession, snapshots: DataFrame, day: str, dim: Dim
     which makes the new version the current one.  A failure at any point
     leaves the previous version current and the load can simply be rerun.
     Returns "loaded" or "unchanged": a rerun of the last loaded date with the
-    same snapshot writes nothing, while a different snapshot for it, an
-    earlier date, or a key with two different rows on the date is refused.
+    same snapshot writes nothing, and one with a corrected snapshot compares
+    it with the version before and loads it again.  An earlier date, or a key
+    with two different rows on the date, is refused.
     """
     snap = snapshots.where(F.col("cob_dt") == F.lit(day).cast("date")).distinct()
     last = last_loaded(spark, log_path, table_name)
@@ -114,15 +115,17 @@ def load_dimension(spark: SparkSession, snapshots: DataFrame, day: str, dim: Dim
         raise LoadRefused(f"{table_name}: key {list(clashes[0])[:-1]} has several rows on {day}")
     if last is not None and last > target:
         raise LoadRefused(f"{table_name}: {day} is before the loaded date {last}")
-    current = None if last is None else spark.read.parquet(current_version(current_root, last))
     if last == target:
-        if _same_rows(current.select(*snap.columns), snap):
+        # A correction that broke off may have left no readable version of the date.
+        loaded = read_if_exists(spark, current_version(current_root, last))
+        if loaded is not None and _same_rows(loaded.select(*snap.columns), snap):
             return "unchanged"
-        raise LoadRefused(f"{table_name}: {day} is already loaded with other rows")
+        last = last_loaded(spark, log_path, table_name, before=target)
+    current = None if last is None else spark.read.parquet(current_version(current_root, last))
     if current is None:
         current = spark.createDataFrame([], snap.schema)
     changes = snapshot_diff(current.select(*snap.columns), snap, dim.keys, dim.attrs, day, history)
-    overwrite_dates(changes, history_path, "load_dt")
+    replace_partition(changes, history_path, day, "load_dt")
     replace_table(snap, current_version(current_root, day))
     append_success(snap.sparkSession.createDataFrame([(day,)], "cob_dt string")
                    .select(F.col("cob_dt").cast("date")), log_path, job_id, table_name)

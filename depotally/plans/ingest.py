@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depotally.plans.load_log import STAGING_DEPOSIT_JOB, STAGING_DEPOSIT_TABLE, append_success
 from depotally.sources.catalog import read_table
 from depotally.sources.extract import good_rows, parse_extract, rejected_rows
-from depotally.sources.sinks import append_rows, overwrite_dates
+from depotally.sources.sinks import overwrite_dates
 
 
-def ingest_extract(lines: DataFrame, staging_path: str, quarantine_path: str) -> None:
-    """Write parsed rows to staging, replacing their dates, and append rejects to quarantine.
+def ingest_extract(lines: DataFrame, staging_path: str, quarantine_path: str, log_path: str | None = None) -> None:
+    """Write parsed rows to staging, replacing their dates, and rejects to quarantine, replacing their files'.
 
-    The parse is cached between the two writes so lines are read once.
+    Each data line ends up in one of the two, also after a rerun.  With `log_path`, the staged dates
+    are then logged as loaded.  Good rows without a business date are staged in a partition of
+    their own.
     """
-    parsed = parse_extract(lines).cache()
-    try:
-        overwrite_dates(good_rows(parsed), staging_path)
-        append_rows(rejected_rows(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_extract(lines)
+    overwrite_dates(good_rows(parsed), staging_path)
+    # A file that was corrected since it was last read may have no rejects any more: each file gets
+    # a row without a line number, which replaces what is left of it.
+    files = lines.select("file_name").distinct().select(
+        "file_name", F.lit(None).cast("bigint").alias("line_number"), F.lit(None).cast("string").alias("line"),
+        F.lit(None).cast("string").alias("reason"))
+    overwrite_dates(rejected_rows(parsed).unionByName(files), quarantine_path, "file_name")
+    if log_path:
+        append_success(good_rows(parsed).where(F.col("cob_dt").isNotNull()), log_path, STAGING_DEPOSIT_JOB,
+                       STAGING_DEPOSIT_TABLE)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected lines that `ingest_extract` set aside."""
+    return (spark.read.schema("line_number bigint, line string, reason string, file_name string").parquet(quarantine_path)
+            .where(F.col("line_number").isNotNull()).select("file_name", "line_number", "line", "reason"))
 
 
 def query_extract_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -35,11 +35,14 @@ def append_success(loaded: DataFrame, log_path: str, job_id: int, table_name: st
     append_rows(success_rows(loaded, job_id, table_name), log_path)
 
 
-def last_loaded(spark: SparkSession, log_path: str, table_name: str) -> dt.date | None:
-    """Latest business date with a success row for `table_name`, or None."""
+def last_loaded(spark: SparkSession, log_path: str, table_name: str,
+                before: dt.date | None = None) -> dt.date | None:
+    """Latest business date with a success row for `table_name`, or None; only dates `before` one, if given."""
     log = read_if_exists(spark, log_path)
     if log is None:
         return None
+    if before is not None:
+        log = log.where(F.col("cob_dt") < F.lit(before))
     row = (log.where((F.col("table_name") == table_name) & is_success())
            .agg(F.max("cob_dt").alias("d")).first())
     return row["d"] if row else None

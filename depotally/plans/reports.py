@@ -296,7 +296,7 @@ def query_customer_deposit_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def query_portfolio_daily_totals(spark: SparkSession, base: str) -> DataFrame:
-    return portfolio_daily_totals(dep.query_deposit_details(spark, base))
+    return portfolio_daily_totals(dep.position_totals(_t(spark, base, "deposit_daily")))
 
 
 def query_top_customers_ytd(spark: SparkSession, base: str, day: str = dep.ASOF_DATE) -> DataFrame:
@@ -304,7 +304,7 @@ def query_top_customers_ytd(spark: SparkSession, base: str, day: str = dep.ASOF_
 
 
 def query_branch_deposit_totals(spark: SparkSession, base: str) -> DataFrame:
-    return branch_deposit_totals(dep.query_deposit_details(spark, base), _t(spark, base, "crm_customer_daily"))
+    return branch_deposit_totals(dep.position_totals(_t(spark, base, "deposit_daily")), _t(spark, base, "crm_customer_daily"))
 
 
 def query_branch_deposit_report(spark: SparkSession, base: str) -> DataFrame:

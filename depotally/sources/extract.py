@@ -15,26 +15,28 @@ from pyspark.sql import functions as F
 
 # The deposit extract's columns, in file order.
 EXTRACT_FIELDS = ["cif", "cid", "status", "balance", "type", "close_date", "interest_rate", "cob_dt"]
+MONEY, RATE = "decimal(18,2)", "decimal(9,4)"
 # Plain decimal numbers: an optional minus sign, digits, and an optional point
 # followed by at most 2 (money) or 4 (rate) digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-RATE_PATTERN = r"^-?[0-9]+(\.[0-9]{0,4})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+RATE_PATTERN = r"^-?[0-9]+(\.[0-9]{0,4})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 GOOD_SCHEMA = [
     ("file_name", "string"), ("line_number", "bigint"), ("cif", "string"), ("cid", "string"),
-    ("status", "string"), ("balance", "decimal(18,2)"), ("type", "string"),
-    ("close_date", "date"), ("interest_rate", "decimal(9,4)"), ("cob_dt", "date"),
+    ("status", "string"), ("balance", MONEY), ("type", "string"),
+    ("close_date", "date"), ("interest_rate", RATE), ("cob_dt", "date"),
 ]
 
 
 def _field(i: int) -> Column:
-    raw = F.trim(F.col("_fields")[i])
+    raw = F.trim(F.get("_fields", F.lit(i)))
     return F.when(raw != "", raw)
 
 
-def _bad_number(value: Column, pattern: str) -> Column:
-    return value.isNotNull() & ~value.rlike(pattern)
+def _bad_number(value: Column, pattern: str, kind: str) -> Column:
+    """Present, but not a plain number or too large for its column."""
+    return value.isNotNull() & (~value.rlike(pattern) | value.try_cast(kind).isNull())
 
 
 def _parse_date(value: Column) -> Column:
@@ -51,21 +53,21 @@ def parse_extract(lines: DataFrame) -> DataFrame:
     Skips line 1 of each file (the header) and lines that are empty once
     spaces are trimmed.  Reasons, first match wins: 'field_count' (not
     exactly 8 fields), 'bad_number' (balance or rate present but not a plain
-    decimal), 'bad_date' (a date present but not a valid YYYY-MM-DD).
+    decimal or too large for its column), 'bad_date' (a date present but not a valid YYYY-MM-DD).
     """
     body = F.regexp_replace(F.trim(F.col("line")), ";$", "")
     data = (lines.where((F.col("line_number") != 1) & (F.trim(F.col("line")) != ""))
             .withColumn("_fields", F.split(body, ",", -1)))
     f = {name: _field(i) for i, name in enumerate(EXTRACT_FIELDS)}
     reason = (F.when(F.size("_fields") != len(EXTRACT_FIELDS), F.lit("field_count"))
-              .when(_bad_number(f["balance"], MONEY_PATTERN) | _bad_number(f["interest_rate"], RATE_PATTERN),
+              .when(_bad_number(f["balance"], MONEY_PATTERN, MONEY) | _bad_number(f["interest_rate"], RATE_PATTERN, RATE),
                     F.lit("bad_number"))
               .when(_bad_date(f["close_date"]) | _bad_date(f["cob_dt"]), F.lit("bad_date")))
     typed = {
         "cif": f["cif"], "cid": f["cid"], "status": f["status"],
-        "balance": f["balance"].try_cast("decimal(18,2)"), "type": f["type"],
+        "balance": f["balance"].try_cast(MONEY), "type": f["type"],
         "close_date": _parse_date(f["close_date"]),
-        "interest_rate": f["interest_rate"].try_cast("decimal(9,4)"),
+        "interest_rate": f["interest_rate"].try_cast(RATE),
         "cob_dt": _parse_date(f["cob_dt"]),
     }
     return data.select("file_name", "line_number", "line",

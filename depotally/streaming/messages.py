@@ -91,7 +91,7 @@ def hourly_counts(messages: DataFrame, lateness: str = "1 hour", topic: str = RE
     """
     session_tz = messages.sparkSession.conf.get("spark.sql.session.timeZone")
     # broker timestamps are zoneless UTC; the watermark needs them as instants
-    instant = F.to_utc_timestamp(F.col("timestamp").cast("timestamp"), session_tz)
+    instant = F.from_utc_timestamp(F.col("timestamp").cast("timestamp"), session_tz)
     good = good_messages(classify_messages(messages, topic)).withColumn("timestamp", instant)
     return (good.withWatermark("timestamp", lateness)
             .groupBy(F.window("timestamp", "1 hour"), "table_name")

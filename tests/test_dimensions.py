@@ -100,8 +100,9 @@ def test_daily_job_equals_replay(spark, scratch):
     with pytest.raises(LoadRefused):
         load(D1)                                          # earlier date refused
     changed = snaps.union(spark.createDataFrame([("c9", "z", "Zed", 1, "nam", 1, D2)], CUST))
-    with pytest.raises(LoadRefused):
-        load(D2, changed)                                 # same date, other rows
+    assert load(D2, changed) == "loaded"                  # corrected snapshot of the last date
+    assert "c9" in {r.cif for r in spark.read.parquet(paths["history"]).where(F.col("load_dt") == D2).collect()}
+    assert load(D2) == "loaded"                           # and back again
     clash = snaps.union(spark.createDataFrame([("c1", "a", "Other", 1, "nam", 1, D3)], CUST))
     with pytest.raises(LoadRefused):
         load(D3, clash)                                   # one key, two different rows
@@ -119,7 +120,26 @@ def test_daily_job_equals_replay(spark, scratch):
     merged = spark.read.parquet(os.path.join(paths["current"], "load_dt=merged")).drop("cob_dt")
     assert_same_rows(merged.collect(), current.drop("cob_dt").collect(), "merged")
     log = spark.read.parquet(paths["log"]).collect()
-    assert sorted(r.cob_dt for r in log) == [D1, D2, D3] and {r.status for r in log} == {"S"}
+    assert {r.cob_dt for r in log} == {D1, D2, D3} and {r.status for r in log} == {"S"}
+
+
+def test_rerun_without_changes_clears_a_broken_attempt(spark, scratch, monkeypatch):
+    wrong = spark.createDataFrame([("c1", "a", "Wrong", 1, "nam", 1, D1), ("c1", "a", "Other", 1, "nam", 1, D2)], CUST)
+    right = spark.createDataFrame([("c1", "a", "Wrong", 1, "nam", 1, D1), ("c1", "a", "Wrong", 1, "nam", 1, D2)], CUST)
+    args = (CUSTOMER, f"{scratch}/current", f"{scratch}/history", f"{scratch}/log", "crt_cif", 1)
+    load_dimension(spark, wrong, str(D1), *args)
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("depotally.plans.dimensions.replace_table", stop)
+        with pytest.raises(OSError):
+            load_dimension(spark, wrong, str(D2), *args)
+    assert load_dimension(spark, right, str(D2), *args) == "loaded"
+    history = spark.read.parquet(f"{scratch}/history").select(
+        "cif", "cid", "name", "age", "sex", "priority", "cob_dt", "change_type", "load_dt")
+    assert_same_rows(history.collect(), replay_changes(right, CUSTOMER.keys, CUSTOMER.attrs).collect(), "history")
 
 
 def test_skipped_day_compares_with_last_loaded(spark):

@@ -39,4 +39,27 @@ def test_line_rules(spark, scratch):
     assert rejects == {4: "field_count", 5: "bad_number", 6: "bad_date"}
     staging, quarantine = os.path.join(scratch, "stg"), os.path.join(scratch, "q")
     ingest.ingest_extract(lines, staging, quarantine)
-    assert spark.read.parquet(staging).count() == 2 and spark.read.parquet(quarantine).count() == 3
+    assert spark.read.parquet(staging).count() == 2 and ingest.read_quarantine(spark, quarantine).count() == 3
+
+
+def test_every_line_is_kept_once_also_after_a_rerun(spark, sf001, odd, scratch):
+    for k, base in enumerate((sf001, odd)):
+        lines = spark.read.parquet(os.path.join(base, "extract_lines.parquet"))
+        staging, quarantine, log = (os.path.join(scratch, str(k), t) for t in ("stg", "q", "log"))
+        for _ in range(2):
+            ingest.ingest_extract(lines, staging, quarantine, log)
+            kept = (spark.read.parquet(staging).select("file_name", "line_number").collect()
+                    + ingest.read_quarantine(spark, quarantine).select("file_name", "line_number").collect())
+            data = lines.where("line_number != 1 and trim(line) != ''").select("file_name", "line_number").collect()
+            assert sorted(kept) == sorted(data)
+        assert spark.read.parquet(log).where("status = 'S' and table_name = 'stg_prf_dep'").count() > 0
+
+
+def test_short_lines_and_large_numbers_are_rejected(spark):
+    row = "1,2,active,{},DDL,9999-12-31,{},2024-04-28;"
+    lines = spark.createDataFrame([
+        ("f", 2, "1,2,active"), ("f", 3, row.format("99999999999999999999", "1")), ("f", 4, row.format("1", "999999.5")),
+        ("f", 5, row.format("10.5\n", "1")), ("f", 6, row.format("1", "1")),
+    ], "file_name string, line_number bigint, line string")
+    assert {r.line_number: r.reason for r in rejected_rows(parse_extract(lines)).collect()} == {
+        2: "field_count", 3: "bad_number", 4: "bad_number", 5: "bad_number"}
