@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotally.session import ensure_checkpoint_dir
+from depotally.session import new_run_dir
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -13,24 +13,23 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Each round points every node's larger neighbours, then its smaller ones, at the smallest
     neighbour.  Groups shrink to stars within a number of rounds that grows with the logarithm of
-    their size.  Rounds are checkpointed to shared storage; only a count and a checksum reach the
-    driver.
+    their size.  Each round is written to shared storage; only a count and a checksum reach the driver.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-             .where("node != root").distinct().checkpoint())
-    before = None
+    spark = links.sparkSession
+    folder = new_run_dir(spark, "connected")
+    found = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    before, number = None, 0
     while True:
+        found.where("node != root").distinct().write.parquet(f"{folder}/{number}")
+        edges = spark.read.parquet(f"{folder}/{number}")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root") % (1 << 40))).first()
         if state == before or not state[0]:
             return edges
-        before = state
+        before, number = state, number + 1
         both = edges.union(edges.select("root", "node"))
         smallest = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
         larger = (both.where("root > node").join(smallest, "node")
-                  .select(F.col("root").alias("node"), F.col("least").alias("root"))
-                  .where("node != root").distinct())
+                  .select(F.col("root").alias("node"), F.col("least").alias("root")).where("node != root"))
         smallest = larger.groupBy("node").agg(F.min("root").alias("least"))
-        edges = (larger.join(smallest, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-                 .union(smallest.select("node", "least"))
-                 .where("node != root").distinct().checkpoint())
+        found = (larger.join(smallest, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                 .union(smallest.select("node", "least")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotally.llm.documents import id_and_bytes
 
 # Labelled documents a classifier is fitted on at most.  They are chosen by a hash of their ids.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:

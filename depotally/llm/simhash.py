@@ -6,7 +6,10 @@ to `distance - parts + 1`, two fingerprints within the distance are within its
 threshold in at least one part.  Bits that vary together go into the same part.
 Boundaries and thresholds are chosen by dynamic programming on the numbers of
 candidates that they would give, estimated from a sample; a threshold of -1
-leaves a part out, 0 asks for equal bits, 1 allows one different bit.
+leaves a part out, 0 asks for equal bits, 1 allows one different bit.  The principle
+is applied again to the bits outside the part: divided into distance + 1 slices,
+one of them must be equal too.  Keys of both are long enough that unrelated
+documents hardly ever meet, however many there are.
 
 Fingerprints that meet in no part have no near duplicate.  The others are
 verified: two fingerprints differ in two bits at most exactly if changing one
@@ -38,8 +41,10 @@ BITS = 64
 
 # Fingerprints from which candidate counts are estimated, chosen by hash.
 # They decide how fast the search is, never what it finds.
-SAMPLE = 20_000
+SAMPLE = 4_000
 BOUNDARY_STEP = 8
+# Probing a key takes this many times the work of a row of the verification: it is grouped, looked up and merged again.
+KEY_COST = 4
 
 LOWER = bytes(range(256)).lower()
 BYTE_BITS = np.array([[value >> bit & 1 for bit in range(8)] for value in range(256)])
@@ -92,31 +97,40 @@ def correlated_order(values: np.ndarray) -> list[int]:
     return order
 
 
-def equal_pairs(values: np.ndarray) -> float:
-    """Pairs of equal values, as many as chance predicts for so many bits if the sample has none."""
-    counts = np.unique(values, return_counts=True)[1].astype(float)
-    return float((counts * (counts - 1) / 2).sum())
+def share_meeting(values: np.ndarray, bits: int, total: int) -> float:
+    """Estimated share of `total` fingerprints that have a key, of so many bits, in common with another.
+
+    `values` are the sample's keys.  Partners seen in the sample are scaled up; chance adds others.
+    """
+    counts = np.unique(values, return_counts=True)[1]
+    partners = (counts - 1) * (total / max(1, len(values))) + total * 0.5 ** bits
+    return float((counts * -np.expm1(-partners)).sum() / max(1, len(values)))
+
+
+def part_masks(bits: tuple[int, ...], threshold: int, order: list[int], distance: int = DISTANCE) -> list[tuple[int, ...]]:
+    """Bits of each key by which fingerprints within `threshold` in the part, and within `distance` in all, can meet."""
+    rest = [b for b in order if b not in bits]
+    slices = [rest[k::distance + 1] for k in range(distance + 1)]
+    return [(*(b for b in bits if b != left_out), *own) for left_out in (bits if threshold else (None,)) for own in slices]
 
 
 def choose_parts(values: np.ndarray, total: int, distance: int = DISTANCE) -> list[Part]:
     """Parts and thresholds with the least estimated work for `total` distinct fingerprints.
 
-    Work is counted in rows: one per key that a fingerprint is probed with, and 65 per fingerprint
-    that meets another one.
+    Work is counted in rows of the verification: KEY_COST for each key that a fingerprint is probed
+    with, and 65 for a fingerprint that meets another one.
     """
     order = correlated_order(values) if len(values) else list(range(BITS))
-    pairs = max(1.0, len(values) * (len(values) - 1) / 2)
-    others = max(0, total - 1)
 
-    def masked(bits: list[int]) -> np.ndarray:
+    def masked(bits: tuple[int, ...]) -> np.ndarray:
         return values & np.uint64(sum(1 << b for b in bits))
 
     def work(bits: list[int], threshold: int) -> float:
         if threshold < 0:
             return 0.0
-        keys = [bits] if threshold == 0 else [[b for b in bits if b != left_out] for left_out in bits]
-        met = sum(max(equal_pairs(masked(k)) / pairs, 0.5 ** len(k)) for k in keys)
-        return total * (len(keys) + (BITS + 1) * min(1.0, others * met))
+        keys = part_masks(tuple(bits), threshold, order, distance)
+        met = sum(share_meeting(masked(k), len(k), total) for k in keys)
+        return total * (KEY_COST * len(keys) + (BITS + 1) * min(1.0, met))
 
     # best[end][units]: least work for the first `end` bits; a part's threshold plus one are its units.
     best: dict[int, dict[int, tuple[float, list[Part]]]] = {0: {0: (0.0, [])}}
@@ -138,11 +152,9 @@ def signed(bits: int) -> int:
 
 
 def probe_keys(parts: list[Part]) -> Column:
-    """Array of (part, the fingerprint's bits there); within threshold 1, one key per bit left out."""
-    masks = []
-    for part in parts:
-        for left_out in part.bits if part.threshold else (None,):
-            masks.append(signed(sum(1 << b for b in part.bits if b != left_out)))
+    """Array of (number of the key, the fingerprint's bits in it)."""
+    masks = [signed(sum(1 << b for b in key)) for part in parts
+             for key in part_masks(part.bits, part.threshold, list(range(BITS)))]
     return F.array(*(F.struct(F.lit(k).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
                      for k, mask in enumerate(masks)))
 

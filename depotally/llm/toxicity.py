@@ -63,9 +63,9 @@ class FactorizationMachine:
 
 def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Hashes whose presence differs most between the labels, by their log odds over its standard error."""
-    one, zero = (np.bincount(np.concatenate([np.zeros(0, np.int64), *(d for d, y in zip(documents, labels, strict=True)
-                                                                      if y == value)]), minlength=HASH_SPACE)
-                 for value in (1, 0))
+    one, zero = np.zeros(HASH_SPACE), np.zeros(HASH_SPACE)
+    for terms, label in zip(documents, labels, strict=True):
+        (one if label else zero)[terms] += 1  # a document's terms are distinct
     n_one, n_zero = labels.sum(), len(labels) - labels.sum()
     odds = (np.log((one + 0.5) / (n_one - one + 0.5)) - np.log((zero + 0.5) / (n_zero - zero + 0.5)))
     error = np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5))
