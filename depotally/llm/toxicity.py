@@ -29,6 +29,7 @@ TERMS = 2048
 FACTORS = 8
 FEWEST_DOCUMENTS = 4
 PASSES = 12
+FEWEST_STEPS = 500  # a small table is passed over more often
 REJECT_FROM = 0.7
 
 WORD_BYTES = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyz")
@@ -86,7 +87,8 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Facto
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in state]
     used = [own[own >= 0] for own in (column[d] for d in documents)]
     step = 0
-    for _ in range(PASSES if size else 0):
+    passes = max(PASSES, -(-FEWEST_STEPS * 256 // max(1, len(used))))
+    for _ in range(passes if size else 0):
         order = rng.permutation(len(used))
         for first in range(0, len(order), 256):
             batch = order[first:first + 256]

@@ -5,20 +5,20 @@ from depotally.llm import decontamination, simhash
 from tests.llm.rows import documents
 
 
-def test_each_stage_takes_effect(spark, sf001, scratch):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    benchmark = spark.read.parquet(f"{sf001}/benchmark.parquet")
+def test_each_stage_takes_effect(spark, sf01, scratch):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    benchmark = spark.read.parquet(f"{sf01}/benchmark.parquet")
     columns = docs.columns
-    toxic = {r.doc_id for r in spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").collect()}
+    toxic = {r.doc_id for r in spark.read.parquet(f"{sf01}/labels.parquet").where("toxic = 1").collect()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        stage(spark, docs, sf001).write.parquet(f"{scratch}/{name}")
+        stage(spark, docs, sf01).write.parquet(f"{scratch}/{name}")
         before, docs = docs, spark.read.parquet(f"{scratch}/{name}")
         assert docs.columns == columns
         assert docs.count() <= before.count()
     kept = {r.doc_id for r in docs.collect()}
     assert len(kept & toxic) < 0.2 * len(toxic)
     assert decontamination.find_overlaps(docs, benchmark).count() == 0
-    last = corpus_pipeline.pack_sequences(spark, docs, sf001)
+    last = corpus_pipeline.pack_sequences(spark, docs, sf01)
     assert {r.doc_id for r in last.select("doc_id").distinct().collect()} == kept
 
 
