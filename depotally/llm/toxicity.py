@@ -27,7 +27,9 @@ PREFIX_BYTES = (4, 5)
 # Terms that the machine uses: those whose presence tells most about the label.
 TERMS = 2048
 FACTORS = 8
-FEWEST_DOCUMENTS = 4
+FEWEST_DOCUMENTS = 3
+# Least log odds of a term, in standard errors.  On small tables it keeps chance words from drowning telling ones.
+LEAST_STRENGTH = 2.5
 PASSES = 12
 FEWEST_STEPS = 500  # a small table is passed over more often
 REJECT_FROM = 0.7
@@ -72,7 +74,7 @@ def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray
     error = np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5))
     strength = np.where(one + zero >= FEWEST_DOCUMENTS, np.abs(odds / error), 0)
     best = np.argsort(-strength, kind="stable")[:TERMS]
-    return best[strength[best] > 1]
+    return best[strength[best] > LEAST_STRENGTH]
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
