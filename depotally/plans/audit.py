@@ -99,6 +99,34 @@ def blocked_loads(log: DataFrame, edges: DataFrame, closure: DataFrame | None =
             .where(F.col("unloaded") > 0))
 
 
+def recovery_plan(log: DataFrame, edges: DataFrame) -> DataFrame:
+    """Tables to load again per log date, with the wave to load each in.
+
+    A table is planned when it, or anything upstream of it, has no success row
+    on the date.  Wave 1 waits for no planned table, each later wave for the
+    one before; tables on or after a cycle get NULL.  All dates advance
+    together, one pass per wave, so passes follow the depth of the lineage.
+    """
+    key = ["cob_dt", "table_name"]
+    tables = all_tables(edges).union(log.select("table_name")).distinct()
+    planned = (tables_by_date(tables, log)
+               .join(successes(log).withColumn("_ok", F.lit(True)), key, "left")
+               .join(blocked_loads(log, edges).select(*key, F.lit(True).alias("_blocked")), key, "left")
+               .where(F.col("_ok").isNull() | F.col("_blocked").isNotNull())
+               .select(*key, F.col("_ok").isNotNull().alias("loaded")).checkpoint())
+    edge = distinct_edges(edges)
+    waiting, waves, wave = planned, planned.limit(0).withColumn("wave", F.lit(None).cast("int")), 0
+    while True:
+        wave += 1
+        held = (waiting.select("cob_dt", F.col("table_name").alias("src")).join(edge, "src")
+                .select("cob_dt", F.col("dst").alias("table_name")))
+        free = waiting.join(held, key, "left_anti").withColumn("wave", F.lit(wave)).checkpoint()
+        if free.isEmpty():
+            return waves.unionByName(waiting.withColumn("wave", F.lit(None).cast("int")))
+        waves = waves.unionByName(free)
+        waiting = waiting.join(free, key, "left_anti").checkpoint()
+
+
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "load_log")
 
@@ -141,3 +169,7 @@ def query_table_load_levels(spark: SparkSession, base: str) -> DataFrame:
 
 def query_blocked_loads(spark: SparkSession, base: str) -> DataFrame:
     return blocked_loads(_log(spark, base), _edges(spark, base))
+
+
+def query_recovery_plan(spark: SparkSession, base: str) -> DataFrame:
+    return recovery_plan(_log(spark, base), _edges(spark, base))

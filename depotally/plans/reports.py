@@ -17,6 +17,7 @@ from depotally.operators.changes import load_steps
 from depotally.operators.periods import attach_prior_day
 from depotally.operators.quality import union_all
 from depotally.plans import deposits as dep
+from depotally.plans.dimensions import curated_customer_history
 from depotally.sources.catalog import ACCOUNT, DATED_TABLE_KEYS, POSITION, read_table
 
 ACCOUNT_DAY = [*ACCOUNT, "cob_dt"]
@@ -61,6 +62,26 @@ def portfolio_daily_totals(details: DataFrame) -> DataFrame:
         _dec(F.sum("dly_profits"), "decimal(38,6)").alias("profits"))
 
 
+def segment_deposits(details: DataFrame, snapshots: DataFrame, history: DataFrame) -> DataFrame:
+    """Deposits per customer priority and date, from the first customer snapshot on.
+
+    Each account-day takes the priority of the account's newest history row up
+    to that date; deleted and unknown accounts have none.  Details are summed
+    per account and day before the join, so a hot account brings one row a day.
+    """
+    following = F.lead("load_dt").over(Window.partitionBy(*ACCOUNT).orderBy("load_dt"))
+    versions = history.select(*ACCOUNT, F.when(F.col("change_type") != "D", F.col("priority")).alias("priority"),
+                              F.col("load_dt").alias("_from"), following.alias("_until"))
+    sums = {"casa": "dly_casa", "short_term": "dly_short_term_deposit", "long_term": "dly_long_term_deposit"}
+    accounts = (details.where(F.col("cob_dt") >= snapshots.select(F.min("cob_dt")).scalar())
+                .groupBy(*ACCOUNT_DAY).agg(*[F.sum(c).alias(n) for n, c in sums.items()]))
+    valid = ((accounts["cif"] == versions["cif"]) & (accounts["cid"] == versions["cid"])
+             & (F.col("cob_dt") >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col("cob_dt") < F.col("_until"))))
+    return (accounts.join(versions, valid, "left").groupBy("cob_dt", "priority")
+            .agg(F.count(F.lit(1)).alias("accounts"), *[_dec(F.sum(n)).alias(n) for n in sums]))
+
+
 def top_customers_ytd(summary_day: DataFrame, top: int = 100) -> DataFrame:
     """The `top` customers by summed year-to-date deposits; ties by cif.
 
@@ -299,6 +320,11 @@ def query_portfolio_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return portfolio_daily_totals(dep.position_totals(_t(spark, base, "deposit_daily")))
 
 
+def query_segment_deposits(spark: SparkSession, base: str) -> DataFrame:
+    return segment_deposits(dep.position_totals(_t(spark, base, "deposit_daily")), _t(spark, base, "cif_daily"),
+                            curated_customer_history(spark, base))
+
+
 def query_top_customers_ytd(spark: SparkSession, base: str, day: str = dep.ASOF_DATE) -> DataFrame:
     return top_customers_ytd(dep.query_deposit_summary_asof(spark, base, day))
 
