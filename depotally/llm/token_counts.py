@@ -11,6 +11,7 @@ shuffled.
 from __future__ import annotations
 
 from collections import Counter
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def start():
         def count(ids: list, texts: list[str]) -> dict[str, list]:
             frequencies = [Counter(pretokens(text)) for text in texts]
-            pieces = count_table(tokenizer).lookup({p for own in frequencies for p in own})
+            pieces = count_table(tokenizer).look_up([list(own) for own in frequencies])
             return {
                 "doc_id": ids,
                 "n_bytes": [len(text.encode()) for text in texts],
-                "n_tokens": [sum(n * pieces[p] for p, n in own.items()) for own in frequencies],
+                "n_tokens": [sum(map(mul, own.values(), counts))
+                             for own, counts in zip(frequencies, pieces, strict=True)],
             }
         return count
 
