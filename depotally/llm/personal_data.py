@@ -32,11 +32,15 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 # Candidates on which the labelers decide.
-SECRET = r"""\b[A-Za-z_-]{3,20}\s?[=:]\s?["']?[A-Za-z0-9+/_-]{8,200}+["']?"""
+# A name, as in aws_secret_access_key, and a value of any length, which may have dots inside as web tokens have.
+# The lookbehinds let a name start once only, so that long texts stay fast.
+NAME = r"(?<![A-Za-z0-9_])(?<![A-Za-z_]-)(?=[A-Za-z_-]{3})[A-Za-z_]++(?:-[A-Za-z_]++)*+-*+"
+VALUE = r"(?=(?:\.?[A-Za-z0-9+/_-]){8})[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+"
+SECRET = rf"""{NAME}\s?[=:]\s?["']?{VALUE}["']?"""
 LOCAL_PHONE = r"(?<![0-9+-])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])"
 EXTRA_KINDS = ("secret", "local_phone")
 
-SECRET_NAMES = r"(?i)^(password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key|auth)\b"
+SECRET_NAMES = r"(?i)^(?:[a-z_-]*[_-])?(password|passwd|pwd|passphrase|secret|token|api[_-]?key|access[_-]?key|auth)\b"
 AREA_CODES = r"^\(?[2-9][0-8][0-9]"
 SECRET_CUES = r"(?i)\b(login|user|credentials?|account|secret|key|export|set)\W*$"
 PHONE_CUES = r"(?i)\b(call|phone|tel|telephone|mobile|cell|fax|contact)\W*$"

@@ -79,6 +79,29 @@ def test_secrets_are_learnt_and_masked(spark):
     assert mask_personal_data(docs).columns == docs.columns
 
 
+def test_long_names_long_values_and_dotted_tokens_are_masked_whole(spark):
+    rng = random.Random(3)
+
+    def key(length: int) -> str:
+        return "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH0123456789", k=length))
+
+    # All keys are made up for the test.
+    rows = [(k, f"the login password={key(18)} works") for k in range(60)]
+    rows += [(100 + k, f"{rng.choice(['chapter', 'note', 'section'])}: introduction.follows here") for k in range(60)]
+    rows += [(200, f"set aws_secret_access_key = {key(40)} first"), (201, f"set token={key(1000)} first"),
+             (202, f"set token: '{key(36)}.{key(120)}.{key(43)}'. Then go"), (203, f"run --token={key(40)} now"),
+             (204, f"set token=ab.{key(40)} first")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(documents(spark, rows)).collect()}
+    assert [masked[k] for k in range(200, 205)] == [
+        "set [secret] first", "set [secret] first", "set [secret]. Then go", "run --[secret] now", "set [secret] first"]
+    assert all(masked[100 + k] == rows[60 + k][1] for k in range(60))
+
+
+def test_long_runs_stay_fast(spark):
+    rows = [(k, part * 200_000) for k, part in enumerate(["a", "a-", "a--", "ab_", "abc=", "abc:a.", "-", "a.", "abc=a"])]
+    assert find_personal_data(documents(spark, rows)).where(F.size("spans") >= 0).count() == len(rows)
+
+
 def test_empty_table(spark):
     none = documents(spark, []).limit(0)
     assert learn(none) == [] and find_personal_data(none).count() == 0 == mask_personal_data(none).count()
