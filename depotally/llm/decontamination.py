@@ -2,7 +2,8 @@
 
 Both texts are read as lower-cased words.  A mask picks eight words out of
 twelve, and the hash of those ignores the other four, so a passage still gives
-equal hashes where some of its words were replaced.  Documents are reduced to
+equal hashes where some of its words were replaced.  Items too short for the
+mask are found by the hash of all their words.  Documents are reduced to
 the places whose hash occurs in the benchmark; those are joined to the
 benchmark's, and each place where a document and an item line up is verified
 word by word.
@@ -18,17 +19,20 @@ from depotally.session import new_run_dir
 from depotally.sources.catalog import read_table
 
 MASK_WORDS = 12
-# Pairs of successive words that count, of MASK_WORDS words, by their first word.  Any word but the
-# first and last two is ignored by one mask or another.
+# Pairs of successive words that count, of MASK_WORDS words, by their first word.  Any word is ignored
+# by one mask or another.
 MASKS = (
     (0, 3, 7, 10),
     (0, 4, 6, 10),
     (0, 2, 8, 10),
+    (2, 4, 6, 8),
 )
 
-# An overlap counts equal words and takes off DIFFERENT for each replaced one.
+# An overlap counts equal words and takes off DIFFERENT for each replaced one.  It is reported from
+# LEAST_SCORE on, or if LEAST_SHARE of the item's words are equal, as in short or much edited items.
 DIFFERENT = 3
 LEAST_SCORE = 10
+LEAST_SHARE = 0.75
 
 # Benchmark hashes that one pass over the documents looks for; more take further passes.
 HASHES_AT_ONCE = 100_000
@@ -40,42 +44,58 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: str, among: list[int] | None = None) -> str:
-    """SQL for an array of (seed, at) for every mask and place in `hashes`, or for the seeds `among` those given.
+def placed(seed: str, last: str, among: list[int] | None) -> str:
+    """SQL for an array of (seed, at) for places `at` from 0 to `last`, or for those whose seed is `among` the given.
 
     It is SQL because tens of thousands of literals take minutes to pass one by one.
     """
+    places = f"CASE WHEN {last} >= 0 THEN sequence(0, {last}) ELSE CAST(array() AS array<int>) END"
+    if among is not None:
+        places = f"filter({places}, at -> {seed} IN ({', '.join(f'{wanted}L' for wanted in among) or 'NULL'}))"
+    return f"transform({places}, at -> struct({seed} AS seed, at AS at))"
+
+
+def seeds(hashes: str, among: list[int] | None = None) -> str:
+    """SQL for the (seed, at) of every mask and place in `hashes`."""
     others = f"greatest(size({hashes}) - 1, 0)"
     pairs = f"zip_with(slice({hashes}, 1, {others}), slice({hashes}, 2, {others}), (a, b) -> xxhash64(a, b))"
-    last = f"size(p) - {MASK_WORDS - 1}"
-    places = f"CASE WHEN {last} >= 0 THEN sequence(0, {last}) ELSE CAST(array() AS array<int>) END"
-    wanted = "" if among is None else f" IN ({', '.join(f'{seed}L' for seed in among) or 'NULL'})"
 
     def of(mask: int) -> str:
         seed = f"xxhash64({mask}, {', '.join(f'get(p, at + {k})' for k in MASKS[mask])})"
-        chosen = f"filter({places}, at -> {seed}{wanted})" if wanted else places
-        return f"transform({chosen}, at -> struct({seed} AS seed, at AS at))"
+        return placed(seed, f"size(p) - {MASK_WORDS - 1}", among)
 
     return f"get(transform(array({pairs}), p -> concat({', '.join(map(of, range(len(MASKS))))})), 0)"
 
 
+def whole_seeds(hashes: str, words: int, among: list[int] | None = None) -> str:
+    """SQL for the (seed, at) of every run of so many `words` in `hashes`, no word ignored."""
+    seed = f"xxhash64({', '.join(f'get({hashes}, at + {k})' for k in range(words))})"
+    return placed(seed, f"size({hashes}) - {words}", among)
+
+
 def overlap(document: Column, item: Column, shift: Column) -> Column:
-    """Highest score of a stretch in which the item, moved by `shift` words, lies over the document."""
+    """(score, equal) of the item, moved by `shift` words, over the document: its best stretch's score, its equal words."""
     first = F.greatest(F.lit(0), -shift)
     size = F.greatest(F.least(F.size(item), F.size(document) - shift) - first, F.lit(0))
     same = F.zip_with(F.slice(item, first + 1, size), F.slice(document, first + shift + 1, size), lambda a, b: a == b)
 
     def add(state: Column, equal: Column) -> Column:
         now = F.greatest(F.lit(0), state["now"] + F.when(equal, 1).otherwise(-DIFFERENT))
-        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
+        return F.struct(now.alias("now"), F.greatest(state["score"], now).alias("score"),
+                        (state["equal"] + equal.cast("int")).alias("equal"))
 
-    return F.aggregate(same, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), add, lambda state: state["best"])
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("score"), F.lit(0).alias("equal"))
+    return F.aggregate(same, start, add)
 
 
-def suspects(docs: DataFrame, wanted: list[int]) -> DataFrame:
-    """(doc_id, hashes, hits) of the rows of `docs` in which a wanted seed occurs, hits being (seed, at)."""
+def suspects(docs: DataFrame, wanted: dict[int, list[int]]) -> DataFrame:
+    """(doc_id, hashes, hits) of the rows of `docs` in which a wanted seed occurs, hits being (seed, at).
+
+    `wanted` holds the masks' seeds under MASK_WORDS, and those of whole shorter items under their number of words.
+    """
+    hits = [seeds("h", own) if words == MASK_WORDS else whole_seeds("h", words, own) for words, own in wanted.items()]
     # One expression, so that Spark can't move the condition to where it would hash every text again.
-    found = f"transform(array(hashes), h -> struct(h AS hashes, {seeds('h', wanted)} AS hits))"
+    found = f"transform(array(hashes), h -> struct(h AS hashes, concat({', '.join(hits)}) AS hits))"
     return (id_and_text(docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
             .select("doc_id", F.expr(f"explode(filter({found}, x -> size(x.hits) > 0))").alias("x"))
             .select("doc_id", "x.hashes", "x.hits"))
@@ -84,34 +104,42 @@ def suspects(docs: DataFrame, wanted: list[int]) -> DataFrame:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, first_word) per document and benchmark item that it repeats.
 
-    `score` is the overlap's number of equal words less DIFFERENT for each replaced one, at least
-    LEAST_SCORE; `first_word` is where the item's first word lies in the document, below 0 if cut
-    off.  Items and documents of under MASK_WORDS words, null and empty texts have no overlaps.
-    Repeated rows count once; rows without an id can't be reported and are passed over.
+    `score` is the overlap's number of equal words less DIFFERENT for each replaced one; `first_word`
+    is where the item's first word lies in the document, below 0 if cut off.  Items of under
+    MASK_WORDS words are found where all their words are repeated, even if it is a single one.  Null
+    and empty texts have no overlaps.  Repeated rows count once; rows without an id can't be reported
+    and are passed over.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "decontamination")
     (benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("item"))
-     .where(F.col("item_id").isNotNull() & (F.size("item") >= MASK_WORDS)).write.parquet(f"{folder}/items"))
+     .where(F.col("item_id").isNotNull() & (F.size("item") > 0)).write.parquet(f"{folder}/items"))
     items = spark.read.parquet(f"{folder}/items")
-    places = items.select("item_id", F.expr(f"explode({seeds('item')})").alias("s")).select(
-        "item_id", "s.seed", F.col("s.at").alias("item_at"))
+    short = " ".join(f"WHEN {words} THEN {whole_seeds('item', words)}" for words in range(1, MASK_WORDS))
+    places = (items.select("item_id", F.least(F.size("item"), F.lit(MASK_WORDS)).alias("words"),
+                           F.expr(f"explode(CASE size(item) {short} ELSE {seeds('item')} END)").alias("s"))
+              .select("item_id", "words", "s.seed", F.col("s.at").alias("item_at")))
 
     passes = max(1, -(-places.count() // HASHES_AT_ONCE))
     for k in range(passes):
-        wanted = [r.seed for r in places.where(F.pmod("seed", F.lit(passes)) == k).select("seed").distinct().collect()]
+        wanted: dict[int, list[int]] = {MASK_WORDS: []}
+        for r in places.where(F.pmod("seed", F.lit(passes)) == k).select("words", "seed").distinct().collect():
+            wanted.setdefault(r.words, []).append(r.seed)
         suspects(docs.where(F.col("doc_id").isNotNull()), wanted).write.mode("append").parquet(f"{folder}/suspects")
     found = spark.read.parquet(f"{folder}/suspects")
 
     aligned = (found.select("doc_id", F.explode("hits").alias("hit"))
                .select("doc_id", F.col("hit.seed").alias("seed"), F.col("hit.at").alias("at"))
-               .join(places, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+               .join(places, "seed").select("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
+               # Of a short item, which may be a common word, one place is enough.
+               .groupBy("doc_id", "item_id", F.when(F.col("words") == MASK_WORDS, F.col("shift")).alias("apart"))
+               .agg(F.min("shift").alias("shift")))
     scored = (aligned.join(found.select("doc_id", "hashes"), "doc_id").join(items, "item_id")
-              .select("doc_id", "item_id", F.struct(
-                  overlap(F.col("hashes"), F.col("item"), F.col("shift")).alias("score"),
-                  F.col("shift").alias("first_word")).alias("best")))
-    return (scored.where(F.col("best.score") >= LEAST_SCORE)
-            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+              .select("doc_id", "item_id", F.size("item").alias("words"), F.col("shift").alias("first_word"),
+                      overlap(F.col("hashes"), F.col("item"), F.col("shift")).alias("overlap")))
+    enough = (F.col("overlap.score") >= LEAST_SCORE) | (F.col("overlap.equal") >= LEAST_SHARE * F.col("words"))
+    return (scored.where(enough)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap.score", "first_word")).alias("best"))
             .select("doc_id", "item_id", "best.score", "best.first_word"))
 
 

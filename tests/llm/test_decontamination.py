@@ -18,6 +18,12 @@ def best_score(document: list[str], item: list[str]) -> int:
     return best
 
 
+def equal_share(document: list[str], item: list[str]) -> float:
+    """Largest share of the item's words that are equal, over all ways to lay it over the document."""
+    return max(sum(0 <= k + shift < len(document) and document[k + shift] == word for k, word in enumerate(item))
+               for shift in range(-len(item), len(document))) / len(item)
+
+
 def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(300)]
@@ -30,8 +36,7 @@ def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
             passage = list(items[item_id])
             if doc_id % 4 == 1:
                 passage[rng.randrange(len(passage))] = "changed"
-            if len(passage) >= 20 or doc_id % 4 == 3:
-                sure.add((doc_id, item_id))
+            sure.add((doc_id, item_id))
             words[3:3] = passage
         rows.append((doc_id, ", ".join(words).upper()))
     benchmark = spark.createDataFrame([*((k, " ".join(w)) for k, w in items.items()), (77, None), (None, "x " * 20), (78, "a b")],
@@ -42,7 +47,23 @@ def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
         assert sure <= found.keys()
         texts = {i: t.lower().split(", ") for i, t in rows}
         for (doc_id, item_id), score in found.items():
-            assert score == best_score(texts[doc_id], items[item_id]) >= decontamination.LEAST_SCORE
+            assert score == best_score(texts[doc_id], items[item_id])
+            assert score >= decontamination.LEAST_SCORE or equal_share(texts[doc_id], items[item_id]) >= 0.75
+
+
+def test_short_and_much_edited_items(spark):
+    def words(name: str, n: int, every: int = 0) -> str:
+        return " ".join("changed" if every and k % every == 0 else f"{name}{k}" for k in range(1, n + 1))
+
+    items = [(n, words(f"i{n}x", n)) for n in (1, 2, 7, 11, 12, 15, 30)]
+    rows = [(n, f"before {text} after") for n, text in items]
+    rows += [(100 + n, text) for n, text in items]
+    rows += [(215, items[5][1].replace("i15x5 ", "other ").replace("i15x10 ", "other ")),
+             (230, f"before {words('i30x', 30, 5)} after"), (212, f"before {items[4][1].replace('i12x1 ', 'other ')} after"),
+             (300, " ".join(items[2][1].split()[:6])), (301, f"{items[3][1]} " * 2000)]
+    found = decontamination.find_overlaps(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    expected = {(n + more, n) for n, _ in items for more in (0, 100)} | {(215, 15), (230, 30), (212, 12), (301, 11)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
 def test_table(spark, sf001):
