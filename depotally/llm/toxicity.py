@@ -24,12 +24,16 @@ from depotally.sources.catalog import read_table
 
 HASH_SPACE = 1 << 20
 PREFIX_BYTES = (4, 5)
-# Terms that the machine uses: those whose presence tells most about the label.
-TERMS = 2048
 FACTORS = 8
 FEWEST_DOCUMENTS = 3
-# Least log odds of a term, in standard errors.  On small tables it keeps chance words from drowning telling ones.
+# Least log odds of a term, in standard errors, to count as telling on its own.  The machine uses the weaker terms too,
+# as they may tell together, but draws their weights to 0 and moves them less for small slopes, so that on small tables
+# chance words don't drown telling ones.
 LEAST_STRENGTH = 2.5
+WEAK_PENALTY = 1e-2
+WEAK_DAMPING = 1e-3
+RATE = 0.02
+BATCH = 256
 PASSES = 12
 FEWEST_STEPS = 500  # a small table is passed over more often
 REJECT_FROM = 0.7
@@ -64,51 +68,79 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[used].sum() + pairs, -30, 30))))
 
 
-def telling_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Hashes whose presence differs most between the labels, by their log odds over its standard error."""
+def frequent_terms(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, int]:
+    """Hashes in at least FEWEST_DOCUMENTS documents, and how many of them, which come first, tell on their own.
+
+    A term tells by how much its presence differs between the labels: its log odds over its standard error.
+    """
     one, zero = np.zeros(HASH_SPACE), np.zeros(HASH_SPACE)
     for terms, label in zip(documents, labels, strict=True):
         (one if label else zero)[terms] += 1  # a document's terms are distinct
     n_one, n_zero = labels.sum(), len(labels) - labels.sum()
     odds = (np.log((one + 0.5) / (n_one - one + 0.5)) - np.log((zero + 0.5) / (n_zero - zero + 0.5)))
-    error = np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5))
-    strength = np.where(one + zero >= FEWEST_DOCUMENTS, np.abs(odds / error), 0)
-    best = np.argsort(-strength, kind="stable")[:TERMS]
-    return best[strength[best] > LEAST_STRENGTH]
+    strength = np.abs(odds / np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5)))
+    known = np.flatnonzero(one + zero >= FEWEST_DOCUMENTS)
+    known = known[np.argsort(-strength[known], kind="stable")]
+    return known, int((strength[known] > LEAST_STRENGTH).sum())
+
+
+def slopes(state: list[np.ndarray], batch: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
+    """Slopes of the logistic loss by bias, weights and factors; `batch` has each document's terms."""
+    bias, weights, factors = state
+    n, size = len(batch), len(weights)
+    terms, row = np.concatenate(batch), np.repeat(np.arange(n), [len(own) for own in batch])
+
+    def sums(places: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
+        return np.stack([np.bincount(places, values[:, k], length) for k in range(FACTORS)], 1)
+
+    own = factors[terms]
+    total = sums(row, own, n)
+    raw = bias[0] + np.bincount(row, weights[terms], n) + 0.5 * (
+        (total ** 2).sum(1) - np.bincount(row, (own ** 2).sum(1), n))
+    error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / n
+    by_weight = np.bincount(terms, error[row], size)
+    by_factor = sums(terms, (error[:, None] * total)[row], size) - factors * by_weight[:, None]
+    return [np.array([error.sum()]), by_weight, by_factor]
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss; without both labels, every score is their smoothed mean."""
+    """Fit by Adam on the logistic loss, first the telling terms, then all; without both labels, every score is
+    their smoothed mean."""
     mean = (labels.sum() + 1) / (len(labels) + 2)
-    chosen = telling_terms(documents, labels) if 0 < labels.sum() < len(labels) else np.zeros(0, np.int64)
+    known, telling = frequent_terms(documents, labels) if 0 < labels.sum() < len(labels) else (np.zeros(0, np.int64), 0)
     column = np.full(HASH_SPACE, -1, np.int32)
-    column[chosen] = np.arange(len(chosen))
+    column[known] = np.arange(len(known))
     rng = np.random.default_rng(seed)
-    size = len(chosen)
-    state = [np.array([np.log(mean / (1 - mean))]), np.zeros(size), rng.normal(0, 0.01, (size, FACTORS))]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in state]
+    bias, weights = np.array([np.log(mean / (1 - mean))]), np.zeros(len(known))
+    factors = rng.normal(0, 0.01, (len(known), FACTORS))
     used = [own[own >= 0] for own in (column[d] for d in documents)]
-    step = 0
-    passes = max(PASSES, -(-FEWEST_STEPS * 256 // max(1, len(used))))
-    for _ in range(passes if size else 0):
-        order = rng.permutation(len(used))
-        for first in range(0, len(order), 256):
-            batch = order[first:first + 256]
-            present = np.zeros((len(batch), size))
-            for row, k in enumerate(batch):
-                present[row, used[k]] = 1
-            bias, weights, factors = state
-            sums = present @ factors
-            raw = bias[0] + present @ weights + 0.5 * ((sums ** 2).sum(1) - present @ (factors ** 2).sum(1))
-            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[batch]) / len(batch)
-            slopes = [np.array([error.sum()]), present.T @ error + 1e-5 * weights,
-                      present.T @ (error[:, None] * sums) - factors * (present.T @ error)[:, None] + 1e-4 * factors]
-            step += 1
-            for value, slope, (first_moment, second_moment) in zip(state, slopes, moments, strict=True):
-                first_moment += 0.1 * (slope - first_moment)
-                second_moment += 0.01 * (slope ** 2 - second_moment)
-                value -= 0.02 * (first_moment / (1 - 0.9 ** step)) / (np.sqrt(second_moment / (1 - 0.99 ** step)) + 1e-8)
-    return FactorizationMachine(column, float(state[0][0]), state[1], state[2])
+    passes = max(PASSES, -(-FEWEST_STEPS * BATCH // max(1, len(used))))
+    steps = passes * -(-len(used) // BATCH)
+    for size in (telling, len(known)):
+        if not size:
+            continue
+        state = [bias, weights[:size], factors[:size]]  # views, changed in place
+        present = [own[own < size] for own in used]
+        weak = np.arange(size) >= telling
+        damping = np.where(weak, WEAK_DAMPING, 1e-8)
+        dampings = [1e-8, damping, damping[:, None]]
+        penalties = [0, np.where(weak, WEAK_PENALTY, 1e-5), np.where(weak, WEAK_PENALTY, 1e-4)[:, None]]
+        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in state]
+        step = 0
+        for _ in range(passes):
+            order = rng.permutation(len(present))
+            for first in range(0, len(order), BATCH):
+                batch = order[first:first + BATCH]
+                found = slopes(state, [present[k] for k in batch], labels[batch])
+                rate = RATE * (1 - step / steps)
+                step += 1
+                for value, slope, penalty, damp, (first_moment, second_moment) in zip(
+                        state, found, penalties, dampings, moments, strict=True):
+                    slope = slope + penalty * value
+                    first_moment += 0.1 * (slope - first_moment)
+                    second_moment += 0.01 * (slope ** 2 - second_moment)
+                    value -= rate * (first_moment / (1 - 0.9 ** step)) / (np.sqrt(second_moment / (1 - 0.99 ** step)) + damp)
+    return FactorizationMachine(column, float(bias[0]), weights, factors)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
