@@ -289,7 +289,7 @@ class VectorIndex:
 
         def dealt(frame: DataFrame, own: Column, others: Column) -> DataFrame:
             """Each row goes to one part of its own kind, and there to every part of the others."""
-            return frame.withColumn("own_part", F.pmod(F.xxhash64("id"), own)).withColumn(
+            return frame.withColumn("own_part", F.pmod(F.xxhash64("id"), own).cast("int")).withColumn(
                 "other_part", F.explode(F.sequence(F.lit(0), others - 1)))
 
         def meet(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:

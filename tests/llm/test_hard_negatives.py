@@ -41,11 +41,15 @@ def mined(spark, rows, every):
 def test_equals_plain_search(spark, monkeypatch, together):
     monkeypatch.setattr(hard_negatives, "ROWS_TOGETHER", together)
     monkeypatch.setattr(hard_negatives, "ANCHORS_TOGETHER", together // 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that leaves lie in several tasks
     rng = np.random.default_rng(3)
     centres = rng.normal(0, 1, (12, 6))
     rows = [(i, [float(x) for x in centres[rng.integers(12)] + rng.normal(0, 0.2, 6)], int(rng.integers(0, 4))) for i in range(900)]
     rows += [(i, rows[5][1], i % 4) for i in range(900, 1300)]  # many copies of one vector
-    found = mined(spark, rows, 10)
+    try:
+        found = mined(spark, rows, 10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found) > 500
     assert_same_rows(found, plain(rows, 10))
 
