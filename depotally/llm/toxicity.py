@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -65,82 +65,125 @@ class FactorizationMachine:
         used = used[used >= 0]
         own = self.factors[used]
         pairs = 0.5 * ((own.sum(0) ** 2).sum() - (own ** 2).sum())
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[used].sum() + pairs, -30, 30))))
+        raw = self.bias + float(self.weights[used].sum()) + float(pairs)
+        return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
 
-def frequent_terms(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, int]:
+@dataclass
+class TermLists:
+    """Every document's terms, one after another in a single array; document k has those from starts[k] to starts[k + 1]."""
+
+    terms: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> TermLists:
+        starts = np.cumsum([0, *map(len, documents)])
+        return cls(np.concatenate([np.zeros(0, np.int32), *documents]).astype(np.int32), starts)
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def rows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of the documents `chosen`, and for each the place of its document in `chosen`."""
+        lengths = self.starts[chosen + 1] - self.starts[chosen]
+        terms = [self.terms[self.starts[k]:self.starts[k + 1]] for k in chosen]
+        return np.concatenate(terms), np.repeat(np.arange(len(chosen)), lengths)
+
+    def renamed(self, column: np.ndarray, below: int) -> TermLists:
+        """Each term as its number in `column`, without those that have none or one from `below` on."""
+        terms = column[self.terms]
+        kept = (terms >= 0) & (terms < below)
+        lengths = [np.count_nonzero(kept[a:b]) for a, b in pairwise(self.starts)]
+        return TermLists(terms[kept], np.cumsum([0, *lengths]))
+
+
+def frequent_terms(documents: TermLists, labels: np.ndarray) -> tuple[np.ndarray, int]:
     """Hashes in at least FEWEST_DOCUMENTS documents, and how many of them, which come first, tell on their own.
 
     A term tells by how much its presence differs between the labels: its log odds over its standard error.
     """
-    one, zero = np.zeros(HASH_SPACE), np.zeros(HASH_SPACE)
-    for terms, label in zip(documents, labels, strict=True):
-        (one if label else zero)[terms] += 1  # a document's terms are distinct
+    one, zero = np.zeros((2, HASH_SPACE), np.int32)
+    for k, label in enumerate(labels):
+        (one if label else zero)[documents.terms[documents.starts[k]:documents.starts[k + 1]]] += 1  # they are distinct
+    known = np.flatnonzero(one + zero >= FEWEST_DOCUMENTS)
+    one, zero = one[known], zero[known]
     n_one, n_zero = labels.sum(), len(labels) - labels.sum()
     odds = (np.log((one + 0.5) / (n_one - one + 0.5)) - np.log((zero + 0.5) / (n_zero - zero + 0.5)))
     strength = np.abs(odds / np.sqrt(1 / (one + 0.5) + 1 / (zero + 0.5)))
-    known = np.flatnonzero(one + zero >= FEWEST_DOCUMENTS)
-    known = known[np.argsort(-strength[known], kind="stable")]
-    return known, int((strength[known] > LEAST_STRENGTH).sum())
-
+    return known[np.argsort(-strength, kind="stable")], int((strength > LEAST_STRENGTH).sum())
 
-def slopes(state: list[np.ndarray], batch: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-    """Slopes of the logistic loss by bias, weights and factors; `batch` has each document's terms."""
-    bias, weights, factors = state
-    n, size = len(batch), len(weights)
-    terms, row = np.concatenate(batch), np.repeat(np.arange(n), [len(own) for own in batch])
 
-    def sums(places: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-        return np.stack([np.bincount(places, values[:, k], length) for k in range(FACTORS)], 1)
+def slopes(bias: float, own: np.ndarray, terms: np.ndarray, row: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """Slopes of the logistic loss by the bias and by `own`, which has a term's weight and then its factors per row.
 
-    own = factors[terms]
-    total = sums(row, own, n)
-    raw = bias[0] + np.bincount(row, weights[terms], n) + 0.5 * (
-        (total ** 2).sum(1) - np.bincount(row, (own ** 2).sum(1), n))
+    The documents' terms are places in `own`; `row` tells whose each is.
+    """
+    n = len(labels)
+    total = np.zeros((n, own.shape[1]), np.float32)
+    present, first = np.unique(row, return_index=True)  # documents without terms have no sums
+    if len(present):
+        total[present] = np.add.reduceat(own[terms], first)
+    squares = np.bincount(row, (own[:, 1:] ** 2).sum(1)[terms], n)
+    raw = bias + total[:, 0] + 0.5 * ((total[:, 1:] ** 2).sum(1) - squares)
     error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels) / n
-    by_weight = np.bincount(terms, error[row], size)
-    by_factor = sums(terms, (error[:, None] * total)[row], size) - factors * by_weight[:, None]
-    return [np.array([error.sum()]), by_weight, by_factor]
+    pulls = np.column_stack([error, error[:, None] * total[:, 1:]]).astype(np.float32)
+    slope = np.zeros_like(own)
+    for k, start, end in zip(present, first, [*first[1:], len(row)], strict=True):
+        slope[terms[start:end]] += pulls[k]  # a document's terms are distinct
+    slope[:, 1:] -= own[:, 1:] * slope[:, :1]
+    return error.sum(), slope
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
+def fit(documents: TermLists, labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
     """Fit by Adam on the logistic loss, first the telling terms, then all; without both labels, every score is
-    their smoothed mean."""
+    their smoothed mean.
+
+    A step changes only the terms of its batch, and everything is held once, in 32 bits.
+    """
     mean = (labels.sum() + 1) / (len(labels) + 2)
     known, telling = frequent_terms(documents, labels) if 0 < labels.sum() < len(labels) else (np.zeros(0, np.int64), 0)
     column = np.full(HASH_SPACE, -1, np.int32)
     column[known] = np.arange(len(known))
     rng = np.random.default_rng(seed)
-    bias, weights = np.array([np.log(mean / (1 - mean))]), np.zeros(len(known))
-    factors = rng.normal(0, 0.01, (len(known), FACTORS))
-    used = [own[own >= 0] for own in (column[d] for d in documents)]
-    passes = max(PASSES, -(-FEWEST_STEPS * BATCH // max(1, len(used))))
-    steps = passes * -(-len(used) // BATCH)
+    bias = np.log(mean / (1 - mean))
+    values = np.zeros((len(known), 1 + FACTORS), np.float32)  # a term's weight, then its factors
+    values[:, 1:] = rng.normal(0, 0.01, (len(known), FACTORS))
+    passes = max(PASSES, -(-FEWEST_STEPS * BATCH // max(1, len(documents))))
+    steps = passes * -(-len(documents) // BATCH)
     for size in (telling, len(known)):
         if not size:
             continue
-        state = [bias, weights[:size], factors[:size]]  # views, changed in place
-        present = [own[own < size] for own in used]
-        weak = np.arange(size) >= telling
-        damping = np.where(weak, WEAK_DAMPING, 1e-8)
-        dampings = [1e-8, damping, damping[:, None]]
-        penalties = [0, np.where(weak, WEAK_PENALTY, 1e-5), np.where(weak, WEAK_PENALTY, 1e-4)[:, None]]
-        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in state]
+        present = documents.renamed(column, size)
+        first, second = np.zeros((2, size, 1 + FACTORS), np.float32)
+        places = np.zeros(size, np.int32)
+        bias_first = bias_second = 0.0
         step = 0
         for _ in range(passes):
             order = rng.permutation(len(present))
-            for first in range(0, len(order), BATCH):
-                batch = order[first:first + BATCH]
-                found = slopes(state, [present[k] for k in batch], labels[batch])
+            for start in range(0, len(order), BATCH):
+                batch = order[start:start + BATCH]
+                terms, row = present.rows(batch)
+                places[terms] = 1
+                used = np.flatnonzero(places)
+                places[used] = np.arange(len(used))
+                terms = places[terms]
+                places[used] = 0
+                by_bias, slope = slopes(bias, values[used], terms, row, labels[batch])
                 rate = RATE * (1 - step / steps)
                 step += 1
-                for value, slope, penalty, damp, (first_moment, second_moment) in zip(
-                        state, found, penalties, dampings, moments, strict=True):
-                    slope = slope + penalty * value
-                    first_moment += 0.1 * (slope - first_moment)
-                    second_moment += 0.01 * (slope ** 2 - second_moment)
-                    value -= rate * (first_moment / (1 - 0.9 ** step)) / (np.sqrt(second_moment / (1 - 0.99 ** step)) + damp)
-    return FactorizationMachine(column, float(bias[0]), weights, factors)
+                warm = np.array([1 - 0.9 ** step, 1 - 0.99 ** step])
+                bias_first += 0.1 * (by_bias - bias_first)
+                bias_second += 0.01 * (by_bias ** 2 - bias_second)
+                bias -= rate * (bias_first / warm[0]) / (np.sqrt(bias_second / warm[1]) + 1e-8)
+                weak = used >= telling
+                slope[:, 0] += np.where(weak, WEAK_PENALTY, 1e-5) * values[used, 0]
+                slope[:, 1:] += np.where(weak, WEAK_PENALTY, 1e-4)[:, None] * values[used, 1:]
+                first[used] += 0.1 * (slope - first[used])
+                second[used] += 0.01 * (slope ** 2 - second[used])
+                damping = np.where(weak, WEAK_DAMPING, 1e-8)[:, None]
+                values[used] -= rate * (first[used] / warm[0]) / (np.sqrt(second[used] / warm[1]) + damping)
+    return FactorizationMachine(column, float(bias), values[:, 0], values[:, 1:])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
@@ -149,8 +192,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return lambda ids, texts, marks: {"terms": [hashed_terms(t).astype("<i4").tobytes() for t in texts], "label": marks}
 
     found = map_columns(training_documents(docs, labels, "toxic", rows), start,
-                        {"terms": pa.binary(), "label": pa.int32()}).collect()
-    return fit([np.frombuffer(r.terms, "<i4") for r in found], np.array([r.label for r in found], float))
+                        {"terms": pa.binary(), "label": pa.int32()}).toArrow()
+    documents = TermLists.of([np.frombuffer(t.as_buffer(), "<i4") for t in found["terms"]])
+    marks = found["label"].to_numpy().astype(float)
+    del found
+    return fit(documents, marks)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
