@@ -1,31 +1,34 @@
 """Finding benchmark passages in training documents, a few changed words notwithstanding.
 
-Both texts are read as lower-cased words.  A mask picks eight words out of
-twelve, and the hash of those ignores the other four, so a passage still gives
-equal hashes where some of its words were replaced.  Items too short for the
-mask are found by the hash of all their words.  Documents are reduced to
-the places whose hash occurs in the benchmark; those are joined to the
-benchmark's, and each place where a document and an item line up is verified
-word by word.
+Both texts are read as lower-cased words.  A mask picks six words out of up to ten, and the hash of those
+ignores the others, so a passage still gives equal hashes where some of its words were replaced.  Items too
+short for a mask are found by the hash of all their words.  Documents are reduced to the places whose hash
+occurs in the benchmark; those are joined to the benchmark's, and each place where a document and an item
+line up is verified word by word.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotally.llm.documents import id_and_text
+from depotally.llm.expressions import indexes, let
 from depotally.session import new_run_dir
 from depotally.sources.catalog import read_table
 
-MASK_WORDS = 12
-# Pairs of successive words that count, of MASK_WORDS words, by their first word.  Any word is ignored
-# by one mask or another.
+MASK_WORDS = 10
+# Pairs of successive words that count, of MASK_WORDS words, by their first word.
 MASKS = (
-    (0, 3, 7, 10),
-    (0, 4, 6, 10),
-    (0, 2, 8, 10),
-    (2, 4, 6, 8),
+    (0, 2, 4),
+    (0, 2, 6),
+    (0, 2, 8),
+    (0, 3, 5),
+    (0, 3, 7),
+    (0, 5, 7),
 )
 
 # An overlap counts equal words and takes off DIFFERENT for each replaced one.  It is reported from
@@ -33,9 +36,11 @@ MASKS = (
 DIFFERENT = 3
 LEAST_SCORE = 10
 LEAST_SHARE = 0.75
+# Fewer equal words than this are common language: they are reported, but no reason to leave a document out.
+FEWEST_WORDS = 8
 
-# Benchmark hashes that one pass over the documents looks for; more take further passes.
-HASHES_AT_ONCE = 100_000
+# Benchmark hashes that one pass over the documents looks for, about 40 bytes each; more take further passes.
+HASHES_AT_ONCE = 200_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -44,33 +49,29 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def placed(seed: str, last: str, among: list[int] | None) -> str:
-    """SQL for an array of (seed, at) for places `at` from 0 to `last`, or for those whose seed is `among` the given.
-
-    It is SQL because tens of thousands of literals take minutes to pass one by one.
-    """
-    places = f"CASE WHEN {last} >= 0 THEN sequence(0, {last}) ELSE CAST(array() AS array<int>) END"
-    if among is not None:
-        places = f"filter({places}, at -> {seed} IN ({', '.join(f'{wanted}L' for wanted in among) or 'NULL'}))"
-    return f"transform({places}, at -> struct({seed} AS seed, at AS at))"
-
-
-def seeds(hashes: str, among: list[int] | None = None) -> str:
-    """SQL for the (seed, at) of every mask and place in `hashes`."""
-    others = f"greatest(size({hashes}) - 1, 0)"
-    pairs = f"zip_with(slice({hashes}, 1, {others}), slice({hashes}, 2, {others}), (a, b) -> xxhash64(a, b))"
+def seeds(hashes: Column, words: int) -> list[Column]:
+    """Arrays of a text's hashes by place: one per mask, or for fewer `words` the hash of each run of so many."""
+    if words < MASK_WORDS:
+        return [F.transform(indexes(F.size(hashes) - (words - 1)),
+                            lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(words)]))]
+    others = F.greatest(F.size(hashes) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(hashes, F.lit(1), others), F.slice(hashes, F.lit(2), others), lambda a, b: F.xxhash64(a, b))
 
-    def of(mask: int) -> str:
-        seed = f"xxhash64({mask}, {', '.join(f'get(p, at + {k})' for k in MASKS[mask])})"
-        return placed(seed, f"size(p) - {MASK_WORDS - 1}", among)
+    def masked(mask: tuple[int, ...]) -> Column:
+        # A mask may be shorter than MASK_WORDS, so that more places have one.
+        return let(pairs, lambda p: F.transform(indexes(F.size(hashes) - (mask[-1] + 1)), lambda at: F.xxhash64(
+            F.lit(MASKS.index(mask)), *[F.get(p, at + k) for k in mask])))
 
-    return f"get(transform(array({pairs}), p -> concat({', '.join(map(of, range(len(MASKS))))})), 0)"
+    return [masked(mask) for mask in MASKS]
 
 
-def whole_seeds(hashes: str, words: int, among: list[int] | None = None) -> str:
-    """SQL for the (seed, at) of every run of so many `words` in `hashes`, no word ignored."""
-    seed = f"xxhash64({', '.join(f'get({hashes}, at + {k})' for k in range(words))})"
-    return placed(seed, f"size({hashes}) - {words}", among)
+def lookup(wanted: DataFrame) -> Column:
+    """The column `seed` of `wanted` as a constant hash table: an array of slots, each with its seeds."""
+    found = [r.seed for r in wanted.collect()]
+    slots: list[list[int]] = [[] for _ in range(max(1, len(found)))]
+    for seed in found:
+        slots[seed % len(slots)].append(seed)
+    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<array<bigint>>")
 
 
 def overlap(document: Column, item: Column, shift: Column) -> Column:
@@ -88,21 +89,29 @@ def overlap(document: Column, item: Column, shift: Column) -> Column:
     return F.aggregate(same, start, add)
 
 
-def suspects(docs: DataFrame, wanted: dict[int, list[int]]) -> DataFrame:
-    """(doc_id, hashes, hits) of the rows of `docs` in which a wanted seed occurs, hits being (seed, at).
+def suspects(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, hashes, hits) of the rows of `docs` in which a `wanted` seed occurs, hits being (seed, at).
 
-    `wanted` holds the masks' seeds under MASK_WORDS, and those of whole shorter items under their number of words.
+    `lengths` are the numbers of words whose seeds to look for; MASK_WORDS stands for the masks.
     """
-    hits = [seeds("h", own) if words == MASK_WORDS else whole_seeds("h", words, own) for words, own in wanted.items()]
+    table = lookup(wanted)
+
+    def known(seed: Column) -> Column:
+        return F.array_contains(F.get(table, F.pmod(seed, F.size(table)).cast("int")), seed)
+
+    def hits(own: Column) -> Column:
+        return let(own, lambda s: F.transform(F.filter(indexes(F.size(s)), lambda at: known(F.get(s, at))),
+                                              lambda at: F.struct(F.get(s, at).alias("seed"), at.alias("at"))))
+
     # One expression, so that Spark can't move the condition to where it would hash every text again.
-    found = f"transform(array(hashes), h -> struct(h AS hashes, concat({', '.join(hits)}) AS hits))"
+    found = F.transform(F.array("hashes"), lambda h: F.struct(h.alias("hashes"), F.concat(
+        *[hits(own) for words in lengths for own in seeds(h, words)]).alias("hits")))
     return (id_and_text(docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-            .select("doc_id", F.expr(f"explode(filter({found}, x -> size(x.hits) > 0))").alias("x"))
-            .select("doc_id", "x.hashes", "x.hits"))
+            .select("doc_id", F.inline(F.filter(found, lambda x: F.size(x.hits) > 0))))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, score, first_word) per document and benchmark item that it repeats.
+    """(doc_id, item_id, score, first_word, equal_words) per document and benchmark item that it repeats.
 
     `score` is the overlap's number of equal words less DIFFERENT for each replaced one; `first_word`
     is where the item's first word lies in the document, below 0 if cut off.  Items of under
@@ -115,17 +124,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("item"))
      .where(F.col("item_id").isNotNull() & (F.size("item") > 0)).write.parquet(f"{folder}/items"))
     items = spark.read.parquet(f"{folder}/items")
-    short = " ".join(f"WHEN {words} THEN {whole_seeds('item', words)}" for words in range(1, MASK_WORDS))
-    places = (items.select("item_id", F.least(F.size("item"), F.lit(MASK_WORDS)).alias("words"),
-                           F.expr(f"explode(CASE size(item) {short} ELSE {seeds('item')} END)").alias("s"))
-              .select("item_id", "words", "s.seed", F.col("s.at").alias("item_at")))
+    words = F.least(F.size("item"), F.lit(MASK_WORDS))
+    lengths = [r.words for r in items.select(words.alias("words")).distinct().collect()]
+    places = [items.where(words == n).select("item_id", words.alias("words"), F.posexplode(own).alias("item_at", "seed"))
+              for n in lengths for own in seeds(F.col("item"), n)]
+    (reduce(DataFrame.union, places) if places else spark.createDataFrame(
+        [], "item_id long, words int, item_at int, seed long")).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
 
     passes = max(1, -(-places.count() // HASHES_AT_ONCE))
     for k in range(passes):
-        wanted: dict[int, list[int]] = {MASK_WORDS: []}
-        for r in places.where(F.pmod("seed", F.lit(passes)) == k).select("words", "seed").distinct().collect():
-            wanted.setdefault(r.words, []).append(r.seed)
-        suspects(docs.where(F.col("doc_id").isNotNull()), wanted).write.mode("append").parquet(f"{folder}/suspects")
+        wanted = places.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == k).select("seed").distinct()
+        suspects(docs.where(F.col("doc_id").isNotNull()), wanted, lengths or [MASK_WORDS]).write.mode("append").parquet(
+            f"{folder}/suspects")
     found = spark.read.parquet(f"{folder}/suspects")
 
     aligned = (found.select("doc_id", F.explode("hits").alias("hit"))
@@ -139,13 +150,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                       overlap(F.col("hashes"), F.col("item"), F.col("shift")).alias("overlap")))
     enough = (F.col("overlap.score") >= LEAST_SCORE) | (F.col("overlap.equal") >= LEAST_SHARE * F.col("words"))
     return (scored.where(enough)
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap.score", "first_word")).alias("best"))
-            .select("doc_id", "item_id", "best.score", "best.first_word"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap.score", "first_word", "overlap.equal")).alias("best"))
+            .select("doc_id", "item_id", "best.score", "best.first_word", F.col("best.equal").alias("equal_words")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns as they are, that repeat no benchmark item."""
-    return docs.join(find_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs`, all columns as they are, that don't share FEWEST_WORDS words or more with a benchmark item."""
+    leaks = find_overlaps(docs, benchmark).where(F.col("equal_words") >= FEWEST_WORDS).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def query_benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,6 +66,30 @@ def test_short_and_much_edited_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_recall_of_edited_items(spark):
+    """Items of any length from the mask's on are found with up to a quarter of their words replaced."""
+    rng = random.Random(8)
+    items, rows = [], []
+    for n in (*range(5, 21), 30, 50):
+        replaced = n // 4 if n >= decontamination.MASK_WORDS else 0
+        for k in range(40):
+            words = [f"v{rng.randrange(5000)}" for _ in range(n)]
+            items.append((n * 100 + k, " ".join(words)))
+            for at in rng.sample(range(n), replaced):
+                words[at] = "other"
+            rows.append((n * 100 + k, " ".join(["before", *words, "after"])))
+    found = decontamination.find_overlaps(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    own = [r.doc_id // 100 for r in found.collect() if r.doc_id == r.item_id]
+    assert {n for n in {i // 100 for i, _ in items} if own.count(n) < 36} == set()
+
+
+def test_common_words_leave_no_document_out(spark):
+    docs = documents(spark, [(k, f"the text number {k} of all the rest") for k in range(20)] + [(99, " ".join("abcdefghijkl"))])
+    benchmark = spark.createDataFrame([(1, "the"), (2, "of all the"), (3, " ".join("abcdefghijkl"))], "item_id long, text string")
+    assert decontamination.find_overlaps(docs, benchmark).count() == 41
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()} == set(range(20))
+
+
 def test_table(spark, sf001):
     docs, benchmark = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     passages = [(r.item_id, r.text) for r in benchmark.collect()]
