@@ -10,6 +10,7 @@ line up is verified word by word.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,29 +50,65 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column, words: int) -> list[Column]:
-    """Arrays of a text's hashes by place: one per mask, or for fewer `words` the hash of each run of so many."""
+def hashed_together(first: Column, second: Column, apart: int) -> Column:
+    """Hashes of each value of `first` with the one of `second` that is `apart` places on."""
+    size = F.greatest(F.size(second) - apart, F.lit(0))
+    return F.zip_with(F.slice(first, F.lit(1), size), F.slice(second, F.lit(apart + 1), size), lambda a, b: F.xxhash64(a, b))
+
+
+def with_seeds(hashes: Column, words: int, use: Callable[[Column], Column]) -> Column:
+    """`use` of each array of a text's seeds by place, one after another.
+
+    There is one array per mask, or for fewer `words` that of the runs of so many.
+    """
     if words < MASK_WORDS:
-        return [F.transform(indexes(F.size(hashes) - (words - 1)),
-                            lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(words)]))]
-    others = F.greatest(F.size(hashes) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(hashes, F.lit(1), others), F.slice(hashes, F.lit(2), others), lambda a, b: F.xxhash64(a, b))
+        return use(F.transform(indexes(F.size(hashes) - (words - 1)),
+                               lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(words)])))
 
-    def masked(mask: tuple[int, ...]) -> Column:
-        # A mask may be shorter than MASK_WORDS, so that more places have one.
-        return let(pairs, lambda p: F.transform(indexes(F.size(hashes) - (mask[-1] + 1)), lambda at: F.xxhash64(
-            F.lit(MASKS.index(mask)), *[F.get(p, at + k) for k in mask])))
+    def masked(pairs: Column, second: int) -> Column:
+        thirds = [c for _, b, c in MASKS if b == second]
+        return let(hashed_together(pairs, pairs, second), lambda both: F.concat(
+            *[use(hashed_together(both, pairs, third)) for third in thirds]))
 
-    return [masked(mask) for mask in MASKS]
+    return let(hashed_together(hashes, hashes, 1), lambda pairs: F.concat(
+        *[masked(pairs, second) for second in sorted({b for _, b, _ in MASKS})]))
 
 
-def lookup(wanted: DataFrame) -> Column:
-    """The column `seed` of `wanted` as a constant hash table: an array of slots, each with its seeds."""
+def placed(seeds: Column) -> Column:
+    """Array of (seed, at) from an array of seeds by place."""
+    return F.transform(seeds, lambda seed, at: F.struct(seed.alias("seed"), at.alias("at")))
+
+
+def lookup(wanted: DataFrame) -> tuple[Column, int]:
+    """The column `seed` of `wanted` as a constant hash table, an array of slots with their seeds, and its length."""
     found = [r.seed for r in wanted.collect()]
     slots: list[list[int]] = [[] for _ in range(max(1, len(found)))]
     for seed in found:
         slots[seed % len(slots)].append(seed)
-    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<array<bigint>>")
+    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<array<bigint>>"), len(slots)
+
+
+def suspects(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, hashes, hits) of the rows of `docs` in which a `wanted` seed occurs, hits being (seed, at).
+
+    `lengths` are the numbers of words whose seeds to look for; MASK_WORDS stands for the masks.
+    """
+    slots, size = lookup(wanted)
+
+    def hits(table: Column, own: Column) -> Column:
+        def known(seed: Column) -> Column:
+            return F.array_contains(F.get(table, F.pmod(seed, F.lit(size)).cast("int")), seed)
+
+        # Most texts have none, so places are only made for those that do.
+        return let(own, lambda seeds: F.when(F.exists(seeds, known), F.filter(placed(seeds), lambda s: known(s.seed)))
+                   .otherwise(F.array().cast("array<struct<seed: bigint, at: int>>")))
+
+    # The table is named once, as each mention would be sent to the tasks as a copy of its own.  All is one expression,
+    # so that Spark can't move the condition to where it would hash every text again.
+    found = let(slots, lambda table: F.transform(F.array("hashes"), lambda h: F.struct(h.alias("hashes"), F.concat(*[
+        with_seeds(h, words, lambda own: hits(table, own)) for words in lengths]).alias("hits"))))
+    return (id_and_text(docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
+            .select("doc_id", F.inline(F.filter(found, lambda x: F.size(x.hits) > 0))))
 
 
 def overlap(document: Column, item: Column, shift: Column) -> Column:
@@ -89,27 +126,6 @@ def overlap(document: Column, item: Column, shift: Column) -> Column:
     return F.aggregate(same, start, add)
 
 
-def suspects(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
-    """(doc_id, hashes, hits) of the rows of `docs` in which a `wanted` seed occurs, hits being (seed, at).
-
-    `lengths` are the numbers of words whose seeds to look for; MASK_WORDS stands for the masks.
-    """
-    table = lookup(wanted)
-
-    def known(seed: Column) -> Column:
-        return F.array_contains(F.get(table, F.pmod(seed, F.size(table)).cast("int")), seed)
-
-    def hits(own: Column) -> Column:
-        return let(own, lambda s: F.transform(F.filter(indexes(F.size(s)), lambda at: known(F.get(s, at))),
-                                              lambda at: F.struct(F.get(s, at).alias("seed"), at.alias("at"))))
-
-    # One expression, so that Spark can't move the condition to where it would hash every text again.
-    found = F.transform(F.array("hashes"), lambda h: F.struct(h.alias("hashes"), F.concat(
-        *[hits(own) for words in lengths for own in seeds(h, words)]).alias("hits")))
-    return (id_and_text(docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-            .select("doc_id", F.inline(F.filter(found, lambda x: F.size(x.hits) > 0))))
-
-
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, first_word, equal_words) per document and benchmark item that it repeats.
 
@@ -126,10 +142,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = spark.read.parquet(f"{folder}/items")
     words = F.least(F.size("item"), F.lit(MASK_WORDS))
     lengths = [r.words for r in items.select(words.alias("words")).distinct().collect()]
-    places = [items.where(words == n).select("item_id", words.alias("words"), F.posexplode(own).alias("item_at", "seed"))
-              for n in lengths for own in seeds(F.col("item"), n)]
-    (reduce(DataFrame.union, places) if places else spark.createDataFrame(
-        [], "item_id long, words int, item_at int, seed long")).write.parquet(f"{folder}/places")
+    places = [items.where(words == n).select("item_id", words.alias("words"), F.inline(
+        with_seeds(F.col("item"), n, placed))) for n in lengths]
+    (reduce(DataFrame.union, places) if places else spark.createDataFrame([], "item_id long, words int, seed long, at int")
+     ).withColumnRenamed("at", "item_at").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
     passes = max(1, -(-places.count() // HASHES_AT_ONCE))

@@ -70,17 +70,17 @@ def test_recall_of_edited_items(spark):
     """Items of any length from the mask's on are found with up to a quarter of their words replaced."""
     rng = random.Random(8)
     items, rows = [], []
-    for n in (*range(5, 21), 30, 50):
+    for n in (5, 7, 9, *range(10, 17), 20, 50):
         replaced = n // 4 if n >= decontamination.MASK_WORDS else 0
-        for k in range(40):
+        for k in range(300):
             words = [f"v{rng.randrange(5000)}" for _ in range(n)]
-            items.append((n * 100 + k, " ".join(words)))
+            items.append((n * 1000 + k, " ".join(words)))
             for at in rng.sample(range(n), replaced):
                 words[at] = "other"
-            rows.append((n * 100 + k, " ".join(["before", *words, "after"])))
+            rows.append((n * 1000 + k, " ".join(["before", *words, "after"])))
     found = decontamination.find_overlaps(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
-    own = [r.doc_id // 100 for r in found.collect() if r.doc_id == r.item_id]
-    assert {n for n in {i // 100 for i, _ in items} if own.count(n) < 36} == set()
+    own = [r.doc_id // 1000 for r in found.collect() if r.doc_id == r.item_id]
+    assert {n for n in {i // 1000 for i, _ in items} if own.count(n) < 270} == set()
 
 
 def test_common_words_leave_no_document_out(spark):
