@@ -9,7 +9,6 @@ line up is verified word by word.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from functools import reduce
 
@@ -40,9 +39,6 @@ LEAST_SHARE = 0.75
 # Fewer equal words than this are common language: they are reported, but no reason to leave a document out.
 FEWEST_WORDS = 8
 
-# Benchmark hashes that one pass over the documents looks for, about 40 bytes each; more take further passes.
-HASHES_AT_ONCE = 200_000
-
 
 def word_hashes(text: Column) -> Column:
     """Array of hashes of the lower-cased runs of letters, digits and anything outside ASCII."""
@@ -79,38 +75,6 @@ def placed(seeds: Column) -> Column:
     return F.transform(seeds, lambda seed, at: F.struct(seed.alias("seed"), at.alias("at")))
 
 
-def lookup(wanted: DataFrame) -> tuple[Column, int]:
-    """The column `seed` of `wanted` as a constant hash table, an array of slots with their seeds, and its length."""
-    found = [r.seed for r in wanted.collect()]
-    slots: list[list[int]] = [[] for _ in range(max(1, len(found)))]
-    for seed in found:
-        slots[seed % len(slots)].append(seed)
-    return F.from_json(F.lit(json.dumps(slots, separators=(",", ":"))), "array<array<bigint>>"), len(slots)
-
-
-def suspects(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
-    """(doc_id, hashes, hits) of the rows of `docs` in which a `wanted` seed occurs, hits being (seed, at).
-
-    `lengths` are the numbers of words whose seeds to look for; MASK_WORDS stands for the masks.
-    """
-    slots, size = lookup(wanted)
-
-    def hits(table: Column, own: Column) -> Column:
-        def known(seed: Column) -> Column:
-            return F.array_contains(F.get(table, F.pmod(seed, F.lit(size)).cast("int")), seed)
-
-        # Most texts have none, so places are only made for those that do.
-        return let(own, lambda seeds: F.when(F.exists(seeds, known), F.filter(placed(seeds), lambda s: known(s.seed)))
-                   .otherwise(F.array().cast("array<struct<seed: bigint, at: int>>")))
-
-    # The table is named once, as each mention would be sent to the tasks as a copy of its own.  All is one expression,
-    # so that Spark can't move the condition to where it would hash every text again.
-    found = let(slots, lambda table: F.transform(F.array("hashes"), lambda h: F.struct(h.alias("hashes"), F.concat(*[
-        with_seeds(h, words, lambda own: hits(table, own)) for words in lengths]).alias("hits"))))
-    return (id_and_text(docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-            .select("doc_id", F.inline(F.filter(found, lambda x: F.size(x.hits) > 0))))
-
-
 def overlap(document: Column, item: Column, shift: Column) -> Column:
     """(score, equal) of the item, moved by `shift` words, over the document: its best stretch's score, its equal words."""
     first = F.greatest(F.lit(0), -shift)
@@ -148,20 +112,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
      ).withColumnRenamed("at", "item_at").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
-    passes = max(1, -(-places.count() // HASHES_AT_ONCE))
-    for k in range(passes):
-        wanted = places.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == k).select("seed").distinct()
-        suspects(docs.where(F.col("doc_id").isNotNull()), wanted, lengths or [MASK_WORDS]).write.mode("append").parquet(
-            f"{folder}/suspects")
-    found = spark.read.parquet(f"{folder}/suspects")
-
-    aligned = (found.select("doc_id", F.explode("hits").alias("hit"))
-               .select("doc_id", F.col("hit.seed").alias("seed"), F.col("hit.at").alias("at"))
-               .join(places, "seed").select("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
-               # Of a short item, which may be a common word, one place is enough.
-               .groupBy("doc_id", "item_id", F.when(F.col("words") == MASK_WORDS, F.col("shift")).alias("apart"))
-               .agg(F.min("shift").alias("shift")))
-    scored = (aligned.join(found.select("doc_id", "hashes"), "doc_id").join(items, "item_id")
+    # The benchmark's places are stored, so Spark knows their size: it sends them to every task if they are few, and
+    # sorts both sides by seed if they aren't.
+    known = id_and_text(docs.where(F.col("doc_id").isNotNull()))
+    own = let(word_hashes(F.col("text")), lambda h: F.concat(*[with_seeds(h, n, placed) for n in lengths or [MASK_WORDS]]))
+    (known.select("doc_id", F.inline(own)).join(places, "seed")
+     .select("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
+     # Of a short item, which may be a common word, one place is enough.
+     .groupBy("doc_id", "item_id", F.when(F.col("words") == MASK_WORDS, F.col("shift")).alias("apart"))
+     .agg(F.min("shift").alias("shift")).drop("apart").write.parquet(f"{folder}/aligned"))
+    aligned = spark.read.parquet(f"{folder}/aligned")
+    found = (known.join(aligned.select("doc_id").distinct(), "doc_id", "left_semi")
+             .select("doc_id", word_hashes(F.col("text")).alias("hashes")))
+
+    scored = (aligned.join(found, "doc_id").join(items, "item_id")
               .select("doc_id", "item_id", F.size("item").alias("words"), F.col("shift").alias("first_word"),
                       overlap(F.col("hashes"), F.col("item"), F.col("shift")).alias("overlap")))
     enough = (F.col("overlap.score") >= LEAST_SCORE) | (F.col("overlap.equal") >= LEAST_SHARE * F.col("words"))

@@ -24,7 +24,7 @@ def equal_share(document: list[str], item: list[str]) -> float:
                for shift in range(-len(item), len(document))) / len(item)
 
 
-def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
+def test_overlaps_equal_a_plain_comparison(spark):
     rng = random.Random(5)
     vocabulary = [f"w{k}" for k in range(300)]
     items = {k: rng.choices(vocabulary, k=rng.randint(12, 50)) for k in range(30)}
@@ -41,14 +41,12 @@ def test_overlaps_equal_a_plain_comparison(spark, monkeypatch):
         rows.append((doc_id, ", ".join(words).upper()))
     benchmark = spark.createDataFrame([*((k, " ".join(w)) for k, w in items.items()), (77, None), (None, "x " * 20), (78, "a b")],
                                       "item_id long, text string")
-    for at_once in (100_000, 500):
-        monkeypatch.setattr(decontamination, "HASHES_AT_ONCE", at_once)
-        found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_overlaps(documents(spark, rows), benchmark).collect()}
-        assert sure <= found.keys()
-        texts = {i: t.lower().split(", ") for i, t in rows}
-        for (doc_id, item_id), score in found.items():
-            assert score == best_score(texts[doc_id], items[item_id])
-            assert score >= decontamination.LEAST_SCORE or equal_share(texts[doc_id], items[item_id]) >= 0.75
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_overlaps(documents(spark, rows), benchmark).collect()}
+    assert sure <= found.keys()
+    texts = {i: t.lower().split(", ") for i, t in rows}
+    for (doc_id, item_id), score in found.items():
+        assert score == best_score(texts[doc_id], items[item_id])
+        assert score >= decontamination.LEAST_SCORE or equal_share(texts[doc_id], items[item_id]) >= 0.75
 
 
 def test_short_and_much_edited_items(spark):
