@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from depotally.plans import ingest, reference_sql
+from depotally.plans.deposits import deposit_details
 from depotally.sources.extract import good_rows, parse_extract, rejected_rows
 from tests.helpers import assert_same_rows, duck
 
@@ -63,3 +64,38 @@ def test_short_lines_and_large_numbers_are_rejected(spark):
     ], "file_name string, line_number bigint, line string")
     assert {r.line_number: r.reason for r in rejected_rows(parse_extract(lines)).collect()} == {
         2: "field_count", 3: "bad_number", 4: "bad_number", 5: "bad_number"}
+
+
+def extract(spark, files):
+    """Made-up extract files: (name, [(customer, balance, date)]); a balance of 'x' makes a bad line."""
+    rows = [(name, k, f"{c},{c}1,active,{b},DDL,9999-12-31,1.0,{d};") for name, own in files for k, (c, b, d) in enumerate(own, 2)]
+    return spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+
+
+def test_files_of_one_date_in_separate_runs(spark, scratch):
+    transfers = spark.createDataFrame([("a", "a1", None, "a1", Decimal(5), dt.date(2024, 4, 28))],
+                                      "cif string, cid string, from_cid string, to_cid string, amount decimal(18,2), cob_dt date")
+    first = ("f1", [("a", "1", "2024-04-28"), ("b", "x", "2024-04-28"), ("a", "2", "2024-04-29")])
+    second = ("f2", [("a", "10", "2024-04-28"), ("c", "3", ""), ("d", "4", "2024-04-28")])
+    corrected = ("f1", [("a", "1", "2024-04-28"), ("b", "7", "2024-04-28"), ("a", "2", "2024-04-28")])
+    states = []
+    for k, runs in enumerate(([first, second, first, corrected], [second, corrected], [first, corrected, second])):
+        staging, quarantine, details = (os.path.join(scratch, str(k), t) for t in ("stg", "q", "dtls"))
+        newest = {}
+        for run in runs:
+            newest[run[0]] = run
+            ingest.load_extract_details(extract(spark, [run]), transfers, staging, quarantine, details)
+            kept = (ingest.read_staging(spark, staging).select("file_name", "line_number").collect()
+                    + ingest.read_quarantine(spark, quarantine).select("file_name", "line_number").collect())
+            assert sorted(kept) == sorted((name, n) for name, own in newest.values() for n in range(2, len(own) + 2))
+        states.append(sorted((str(r.cob_dt), r.cif, r.dly_casa, r.dly_funs_transfer) for r in spark.read.parquet(details).collect()))
+    day = "2024-04-28"
+    assert states[0] == states[1] == states[2] == [(day, "a", 13, 5), (day, "b", 7, None), (day, "d", 4, None)]
+
+
+def test_extract_to_details_equals_the_fact_of_its_good_lines(spark, sf001, odd):
+    for base in (sf001, odd):
+        found = ingest.query_extract_to_details(spark, base)
+        rows = ingest.query_extract_ingest(spark, base).where("cob_dt IS NOT NULL")
+        want = deposit_details(rows, spark.read.parquet(os.path.join(base, "dda_transfers.parquet")))
+        assert_same_rows(found.collect(), want.collect())
