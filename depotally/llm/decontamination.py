@@ -39,6 +39,8 @@ LEAST_SHARE = 0.75
 # Fewer equal words than this are common language: they are reported, but no reason to leave a document out.
 FEWEST_WORDS = 8
 
+BROADCAST_PLACES = 1_000_000  # about 40 MB
+
 
 def word_hashes(text: Column) -> Column:
     """Array of hashes of the lower-cased runs of letters, digits and anything outside ASCII."""
@@ -112,11 +114,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
      ).withColumnRenamed("at", "item_at").write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
-    # The benchmark's places are stored, so Spark knows their size: it sends them to every task if they are few, and
-    # sorts both sides by seed if they aren't.
+    # Up to BROADCAST_PLACES of the benchmark's places go to every task, so the documents' many seeds stay where they
+    # are; with more of them, Spark shuffles both sides by seed.
+    wanted = F.broadcast(places) if places.count() <= BROADCAST_PLACES else places
     known = id_and_text(docs.where(F.col("doc_id").isNotNull()))
     own = let(word_hashes(F.col("text")), lambda h: F.concat(*[with_seeds(h, n, placed) for n in lengths or [MASK_WORDS]]))
-    (known.select("doc_id", F.inline(own)).join(places, "seed")
+    (known.select("doc_id", F.inline(own)).join(wanted, "seed")
      .select("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
      # Of a short item, which may be a common word, one place is enough.
      .groupBy("doc_id", "item_id", F.when(F.col("words") == MASK_WORDS, F.col("shift")).alias("apart"))
