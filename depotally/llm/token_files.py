@@ -179,7 +179,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
             return found
         return read
 
-    return map_columns(manifest.select("file", "start").repartition("file"), start,
+    # With a number given, Spark doesn't merge these few small rows into one task.
+    return map_columns(manifest.select("file", "start").repartition(max(1, manifest.count()), "file"), start,
                        {"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()}, rows=1)
 
 
