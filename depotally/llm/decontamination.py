@@ -9,14 +9,13 @@ line up is verified word by word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotally.llm.documents import id_and_text
-from depotally.llm.expressions import indexes, let
+from depotally.llm.expressions import indexes
 from depotally.session import new_run_dir
 from depotally.sources.catalog import read_table
 
@@ -39,42 +38,34 @@ LEAST_SHARE = 0.75
 # Fewer equal words than this are common language: they are reported, but no reason to leave a document out.
 FEWEST_WORDS = 8
 
+SECTION = 1000  # words of a document that are compared in one piece, with those an item may reach beyond
 BROADCAST_PLACES = 1_000_000  # about 40 MB
 
 
-def word_hashes(text: Column) -> Column:
-    """Array of hashes of the lower-cased runs of letters, digits and anything outside ASCII."""
-    words = F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def lower_words(text: Column) -> Column:
+    """Array of the lower-cased runs of letters, digits and anything outside ASCII."""
+    return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def hashed_together(first: Column, second: Column, apart: int) -> Column:
-    """Hashes of each value of `first` with the one of `second` that is `apart` places on."""
-    size = F.greatest(F.size(second) - apart, F.lit(0))
-    return F.zip_with(F.slice(first, F.lit(1), size), F.slice(second, F.lit(apart + 1), size), lambda a, b: F.xxhash64(a, b))
+def windows(words: str) -> Column:
+    """One row per word of the array: its place `at`, and `window` with it and those after it, null past the end."""
+    return F.posexplode(F.arrays_zip(*[F.slice(words, F.lit(k + 1), F.size(words)) for k in range(MASK_WORDS)])).alias(
+        "at", "window")
 
 
-def with_seeds(hashes: Column, words: int, use: Callable[[Column], Column]) -> Column:
-    """`use` of each array of a text's seeds by place, one after another.
+def next_word(k: int) -> Column:
+    return F.col("window").getField(str(k))
 
-    There is one array per mask, or for fewer `words` that of the runs of so many.
-    """
-    if words < MASK_WORDS:
-        return use(F.transform(indexes(F.size(hashes) - (words - 1)),
-                               lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(words)])))
-
-    def masked(pairs: Column, second: int) -> Column:
-        thirds = [c for _, b, c in MASKS if b == second]
-        return let(hashed_together(pairs, pairs, second), lambda both: F.concat(
-            *[use(hashed_together(both, pairs, third)) for third in thirds]))
 
-    return let(hashed_together(hashes, hashes, 1), lambda pairs: F.concat(
-        *[masked(pairs, second) for second in sorted({b for _, b, _ in MASKS})]))
+def head(words: int) -> Column:
+    """Hash of the window's first word, or of two for seeds of two `words` and more."""
+    return F.when(next_word(min(words, 2) - 1).isNotNull(), F.xxhash64(*map(next_word, range(min(words, 2)))))
 
 
-def placed(seeds: Column) -> Column:
-    """Array of (seed, at) from an array of seeds by place."""
-    return F.transform(seeds, lambda seed, at: F.struct(seed.alias("seed"), at.alias("at")))
+def seeds(words: int) -> list[Column]:
+    """Hashes of the window's words: one per mask, or for fewer `words` that of the first so many."""
+    picked = ([[at + k for at in mask for k in (0, 1)] for mask in MASKS] if words == MASK_WORDS else [range(words)])
+    return [F.when(next_word(places[-1]).isNotNull(), F.xxhash64(*map(next_word, places))) for places in picked]
 
 
 def overlap(document: Column, item: Column, shift: Column) -> Column:
@@ -103,34 +94,49 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "decontamination")
-    (benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("item"))
+    (benchmark.select("item_id", lower_words(F.coalesce("text", F.lit(""))).alias("item"))
      .where(F.col("item_id").isNotNull() & (F.size("item") > 0)).write.parquet(f"{folder}/items"))
     items = spark.read.parquet(f"{folder}/items")
     words = F.least(F.size("item"), F.lit(MASK_WORDS))
-    lengths = [r.words for r in items.select(words.alias("words")).distinct().collect()]
-    places = [items.where(words == n).select("item_id", words.alias("words"), F.inline(
-        with_seeds(F.col("item"), n, placed))) for n in lengths]
-    (reduce(DataFrame.union, places) if places else spark.createDataFrame([], "item_id long, words int, seed long, at int")
-     ).withColumnRenamed("at", "item_at").write.parquet(f"{folder}/places")
+    lengths = [r.words for r in items.select(words.alias("words")).distinct().collect()] or [MASK_WORDS]
+    places = [items.where(words == n).select("item_id", words.alias("words"), windows("item"))
+              .select("item_id", "words", F.col("at").alias("item_at"), head(n).alias("head"),
+                      F.explode(F.array(*seeds(n))).alias("seed")).where("seed is not null") for n in lengths]
+    reduce(DataFrame.union, places).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
 
     # Up to BROADCAST_PLACES of the benchmark's places go to every task, so the documents' many seeds stay where they
-    # are; with more of them, Spark shuffles both sides by seed.
-    wanted = F.broadcast(places) if places.count() <= BROADCAST_PLACES else places
+    # are, and most aren't even made, as no item has their first words.  With more, Spark shuffles both sides by seed.
+    few = places.count() <= BROADCAST_PLACES
     known = id_and_text(docs.where(F.col("doc_id").isNotNull()))
-    own = let(word_hashes(F.col("text")), lambda h: F.concat(*[with_seeds(h, n, placed) for n in lengths or [MASK_WORDS]]))
-    (known.select("doc_id", F.inline(own)).join(wanted, "seed")
+    own = known.select("doc_id", lower_words(F.col("text")).alias("words")).select("doc_id", windows("words"))
+
+    def meeting(lengths: list[int]) -> DataFrame:
+        """Places of documents and of items with so many words that have a seed in common."""
+        wanted = places.where(F.col("words").isin(lengths))
+        near = own.withColumn("head", head(min(lengths)))
+        if few:
+            near = near.join(F.broadcast(wanted.select("head").distinct()), "head", "left_semi")
+            wanted = F.broadcast(wanted)
+        made = near.select("doc_id", "at", F.explode(F.array(*[seed for n in lengths for seed in seeds(n)])).alias("seed"))
+        return made.join(wanted, "seed")
+
+    groups = [n for n in lengths if n == 1], [n for n in lengths if n > 1]
+    (reduce(DataFrame.union, [meeting(group) for group in groups if group])
      .select("doc_id", "item_id", "words", (F.col("at") - F.col("item_at")).alias("shift"))
      # Of a short item, which may be a common word, one place is enough.
      .groupBy("doc_id", "item_id", F.when(F.col("words") == MASK_WORDS, F.col("shift")).alias("apart"))
      .agg(F.min("shift").alias("shift")).drop("apart").write.parquet(f"{folder}/aligned"))
     aligned = spark.read.parquet(f"{folder}/aligned")
-    found = (known.join(aligned.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select("doc_id", word_hashes(F.col("text")).alias("hashes")))
-
-    scored = (aligned.join(found, "doc_id").join(items, "item_id")
+    longest = items.agg(F.max(F.size("item"))).first()[0] or 0
+    sections = (known.join(aligned.select("doc_id").distinct(), "doc_id", "left_semi")
+                .select("doc_id", lower_words(F.col("text")).alias("all"))
+                .select("doc_id", F.posexplode(F.transform(indexes(F.ceil(F.size("all") / SECTION)), lambda s: F.slice(
+                    "all", s * SECTION + 1, F.lit(SECTION + longest)))).alias("section", "near")))
+    scored = (aligned.withColumn("section", F.floor(F.greatest("shift", F.lit(0)) / SECTION).cast("int"))
+              .join(items, "item_id").join(sections, ["doc_id", "section"])
               .select("doc_id", "item_id", F.size("item").alias("words"), F.col("shift").alias("first_word"),
-                      overlap(F.col("hashes"), F.col("item"), F.col("shift")).alias("overlap")))
+                      overlap(F.col("near"), F.col("item"), F.col("shift") - F.col("section") * SECTION).alias("overlap")))
     enough = (F.col("overlap.score") >= LEAST_SCORE) | (F.col("overlap.equal") >= LEAST_SHARE * F.col("words"))
     return (scored.where(enough)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap.score", "first_word", "overlap.equal")).alias("best"))
