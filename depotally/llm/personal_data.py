@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotally.llm.documents import id_and_text
-from depotally.llm.expressions import indexes, let, total
+from depotally.llm.expressions import indexes, let, running, total
 from depotally.sources.catalog import read_table
 
 # Formats that always count.  \G and the possessive quantifiers only keep long texts fast.
@@ -45,6 +45,7 @@ AREA_CODES = r"^\(?[2-9][0-8][0-9]"
 SECRET_CUES = r"(?i)\b(login|user|credentials?|account|secret|key|export|set)\W*$"
 PHONE_CUES = r"(?i)\b(call|phone|tel|telephone|mobile|cell|fax|contact)\W*$"
 CONTEXT = 24
+PIECE = 1000  # characters that are read at once to cut a text
 
 SPANS = "array<struct<start:int,end:int,kind:string,value:string,before:string>>"
 
@@ -84,19 +85,17 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     The text between the matches gives their places.
     """
     def places(both: Column) -> Column:
-        gaps, found = both["gaps"], both["found"]
-        none = F.array().cast(SPANS)
+        lengths = F.zip_with(F.slice(both["gaps"], F.lit(1), F.size(both["found"])), both["found"],
+                             lambda gap, value: F.length(gap) + F.length(value))
 
-        def add(state: Column, i: Column) -> Column:
-            gap, value = F.get(gaps, i), F.get(found, i)
-            start = state["at"] + F.length(gap)
-            end = start + F.length(value)
-            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"),
-                            F.right(gap, F.lit(CONTEXT)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        def span(value: Column, i: Column, before: Column) -> Column:
+            gap = F.get(both["gaps"], i)
+            start = F.get(before, i) + F.length(gap)
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), F.lit(kind).alias("kind"),
+                            value.alias("value"), F.right(gap, F.lit(CONTEXT)).alias("before"))
 
-        return F.aggregate(indexes(F.size(found)), F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                           lambda state: state["spans"])
+        return let(running(lengths, lambda a, b: a + b), lambda before: F.transform(
+            both["found"], lambda value, i: span(value, i, before)))
 
     both = F.struct(F.split(text, pattern, -1).alias("gaps"),
                     F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
@@ -226,16 +225,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def masked(text: Column, spans: Column) -> Column:
     """`text` with "[kind]" in place of each span; overlapping spans are replaced together."""
-    def add(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        parts = F.when(new, F.array(between, F.concat(F.lit("["), s["kind"], F.lit("]")))).otherwise(
-            F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], parts).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))))
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """The text from `start` to `end`, read from the pieces that hold it only."""
+        first = F.floor(start / PIECE).cast("int")
+        held = F.slice(pieces, first + 1, F.ceil(end / PIECE).cast("int") - first)
+        return F.substring(F.array_join(held, ""), start - first * PIECE + 1, F.greatest(end - start, F.lit(0)))
+
+    def replaced(pieces: Column, done: Column) -> Column:
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(done, i), F.concat(
+            cut(pieces, F.get(done, i), s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+        rest = cut(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    done = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) == 0, text).otherwise(let(pieces, lambda p: let(done, lambda d: replaced(p, d))))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,15 @@ def test_long_runs_stay_fast(spark):
 def test_empty_table(spark):
     none = documents(spark, []).limit(0)
     assert learn(none) == [] and find_personal_data(none).count() == 0 == mask_personal_data(none).count()
+
+
+def test_texts_with_many_matches_stay_fast(spark):
+    """Addresses and tokens are made up for the test."""
+    lines = [f"é{k} a{k}@b.org 10.0.{k % 256}.7 x" for k in range(50_000)]
+    docs = documents(spark, [(1, "\n".join(lines))])
+    start = time.monotonic()
+    spans = find_personal_data(docs).first().spans
+    text = mask_personal_data(docs).first().text
+    assert time.monotonic() - start < 60
+    assert len(spans) == 100_000
+    assert text == "\n".join(f"é{k} [email] [ip] x" for k in range(50_000))
