@@ -62,6 +62,68 @@ def portfolio_daily_totals(details: DataFrame) -> DataFrame:
         _dec(F.sum("dly_profits"), "decimal(38,6)").alias("profits"))
 
 
+def deposit_bridge_monthly(deposits: DataFrame) -> DataFrame:
+    """What changed total deposits between the last business dates of successive months, customer by customer.
+
+    Only the closing dates are read into balances; each balance closes its own month and opens the next one.
+    """
+    month = F.trunc("cob_dt", "month")
+    in_order = Window.orderBy("month")  # one row a month
+    closings = (deposits.groupBy(month.alias("month")).agg(F.max("cob_dt").alias("cob_dt"))
+                .withColumn("next_month", F.lead("month").over(in_order))
+                .withColumn("own_month", F.when(F.lag("month").over(in_order).isNotNull(), F.col("month")))
+                .select("cob_dt", "own_month", "next_month"))
+    closings = F.broadcast(closings)
+    held = sum((F.coalesce(c, F.lit(0)) for c in ("dly_casa", "dly_short_term_deposit", "dly_long_term_deposit")), F.lit(0))
+    balances = (dep.position_totals(deposits.join(closings.select("cob_dt"), "cob_dt", "left_semi"))
+                .groupBy("cif", "cob_dt").agg(_dec(F.sum(held)).alias("balance")).join(closings, "cob_dt"))
+    none = F.lit(None).cast("decimal(38,2)")
+    sides = F.array(
+        F.struct(F.col("own_month").alias("month"), none.alias("earlier"), F.col("balance").alias("later")),
+        F.struct(F.col("next_month").alias("month"), F.col("balance").alias("earlier"), none.alias("later")))
+    customers = (balances.select("cif", F.inline(sides)).where("month IS NOT NULL")
+                 .groupBy("month", "cif").agg(F.max("earlier").alias("earlier"), F.max("later").alias("later")))
+    earlier, later = F.col("earlier"), F.col("later")
+
+    def total(amount: Column) -> Column:
+        return _dec(F.coalesce(F.sum(amount), F.lit(0)))
+
+    return customers.groupBy("month").agg(
+        total(earlier).alias("opening"),
+        F.count_if(earlier.isNull()).alias("gained"), total(F.when(earlier.isNull(), later)).alias("gained_balance"),
+        F.count_if(later.isNull()).alias("lost"), total(F.when(later.isNull(), earlier)).alias("lost_balance"),
+        total(F.when(later > earlier, later - earlier)).alias("increases"),
+        total(F.when(later < earlier, earlier - later)).alias("decreases"),
+        total(later).alias("closing"))
+
+
+def branch_fund_flows(transfers: DataFrame, crm: DataFrame) -> DataFrame:
+    """Money that branches receive from and send to each other per date, through transfers between accounts.
+
+    Accounts without a branch form one branch of their own, NULL.  Transfers are summed per pair of accounts
+    and date before they are joined.
+    """
+    dates = F.broadcast(crm.select("cob_dt").distinct())  # one row per business date
+    moved = (transfers.where("from_cid IS NOT NULL AND to_cid IS NOT NULL").join(dates, "cob_dt", "left_semi")
+             .groupBy("cob_dt", F.trim("from_cid").alias("from_cid"), F.trim("to_cid").alias("to_cid"))
+             .agg(_dec(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount")))
+    for cid, branch in (("from_cid", "sender"), ("to_cid", "receiver")):
+        branches = crm.select(F.col("cid").alias(cid), "cob_dt", F.col("rm_branch_id").alias(branch)).distinct()
+        moved = moved.join(branches, [cid, "cob_dt"], "left")
+    pairs = moved.groupBy("cob_dt", "sender", "receiver").agg(_dec(F.sum("amount")).alias("amount"))
+
+    def side(branch: str, received: Column, sent: Column, internal: Column) -> Column:
+        return F.struct(F.col(branch).alias("rm_branch_id"), received.alias("received"), sent.alias("sent"),
+                        internal.alias("internal"))
+
+    amount, zero = F.col("amount"), _dec(F.lit(0))
+    sides = F.when(F.col("sender").eqNullSafe(F.col("receiver")), F.array(side("sender", zero, zero, amount))).otherwise(
+        F.array(side("sender", zero, amount, zero), side("receiver", amount, zero, zero)))
+    return (pairs.select("cob_dt", F.inline(sides)).groupBy("rm_branch_id", "cob_dt")
+            .agg(*[_dec(F.sum(c)).alias(c) for c in ("received", "sent", "internal")])
+            .withColumn("net", _dec(F.col("received") - F.col("sent"))))
+
+
 def segment_deposits(details: DataFrame, snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """Deposits per customer priority and date, from the first customer snapshot on.
 
@@ -320,6 +382,14 @@ def query_portfolio_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return portfolio_daily_totals(dep.position_totals(_t(spark, base, "deposit_daily")))
 
 
+def query_deposit_bridge_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return deposit_bridge_monthly(_t(spark, base, "deposit_daily"))
+
+
+def query_branch_fund_flows(spark: SparkSession, base: str) -> DataFrame:
+    return branch_fund_flows(_t(spark, base, "dda_transfers"), _t(spark, base, "crm_customer_daily"))
+
+
 def query_segment_deposits(spark: SparkSession, base: str) -> DataFrame:
     return segment_deposits(dep.position_totals(_t(spark, base, "deposit_daily")), _t(spark, base, "cif_daily"),
                             curated_customer_history(spark, base))

@@ -14,6 +14,8 @@ QUERIES = [
     ("top_customers_ytd", rp.query_top_customers_ytd),
     ("branch_deposit_totals", rp.query_branch_deposit_totals),
     ("branch_deposit_report", rp.query_branch_deposit_report),
+    ("deposit_bridge_monthly", rp.query_deposit_bridge_monthly),
+    ("branch_fund_flows", rp.query_branch_fund_flows),
     ("rm_book", rp.query_rm_book),
     ("product_mix", rp.query_product_mix),
     ("maturity_ladder", rp.query_maturity_ladder),

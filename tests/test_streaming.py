@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotally.plans import deposits as dep
 from depotally.reference import reference_sql
-from depotally.streaming import facts, jobs, messages, readiness
+from depotally.streaming import facts, jobs, messages, readiness, requests
 from tests.helpers import assert_same_rows, duck
 
 QUERIES = [
@@ -17,6 +17,7 @@ QUERIES = [
     ("stream_fan_out", jobs.query_stream_fan_out),
     ("stream_net_transfers", jobs.query_stream_net_transfers),
     ("stream_ready_targets", jobs.query_stream_ready_targets),
+    ("stream_load_requests", jobs.query_stream_load_requests),
     ("stream_deposit_details", jobs.query_stream_deposit_details),
 ]
 
@@ -64,6 +65,20 @@ def test_ready_pairs_once_across_restarts(spark, sf001, scratch):
     assert_same_rows(got, duck(sf001, reference_sql("stream_ready_targets")), "ready once")
 
 
+def test_requests_are_handed_over_once_across_restarts(spark, sf001, scratch):
+    """The load log fills up between the runs, so some requests become ready long after their messages."""
+    log, edges = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("load_log", "table_edges"))
+    counts, quarantine, handed, chk = (os.path.join(scratch, n) for n in ("counts", "quarantine", "handed", "chk"))
+    streams = list(_stream_in_steps(spark, sf001, "load_messages", scratch))
+    for stream, known in ((streams[0], log.limit(0)), (streams[-1], log.where("cob_dt < DATE'2024-02-01'")), (streams[-1], log)):
+        requests.run_requests(stream, counts, quarantine, chk)
+        found = requests.load_requests(spark, counts, known, edges)
+        requests.hand_over_ready(found, handed)
+    want = duck(sf001, reference_sql("stream_load_requests"))
+    assert_same_rows(found.collect(), want, "requests")
+    assert_same_rows(spark.read.parquet(handed).collect(), [r[:2] for r in want if r[5]], "handed over")
+
+
 def test_deposit_details_any_interleaving(spark, sf001, scratch):
     """Transfers stream in before the deposits; the fact is the batch fact."""
     sink, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
