@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from depotally.functions.deposits import term_months
 from depotally.plans import deposits as dep
 from depotally.plans import reference_sql
 from tests.helpers import assert_same_rows, duck
@@ -156,3 +157,9 @@ def test_summary_windows_share_one_shuffle_and_sort(spark, sf001):
     assert len(by_position) == 1
     window_part = plan.split("Exchange hashpartitioning(cif")[0]
     assert window_part.count("Window [") == 4 and window_part.count("Sort [") == 1
+
+
+def test_term_months_reads_whole_numbers_only(spark):
+    types = ["12", " 6 ", "+3", "-1", "DDL", "x", "12M", "1.5", "", "99999999999", None]
+    rows = spark.createDataFrame([(t,) for t in types], "type string")
+    assert [r[0] for r in rows.select(term_months()).collect()] == [12, 6, 3, -1] + [None] * 7

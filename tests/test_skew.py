@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from depotally.operators.skew import hot_keys
 from depotally.plans import deposits as dep
 
 DEP = ("cif string, cid string, status string, balance decimal(18,2), type string, close_date date, "
@@ -48,3 +49,28 @@ def test_single_date_load_matches_plain_join(spark, sf01):
         dep.net_transfers(dep.date_range(transfers, day, day)), dep.ACCOUNT_DAY, "left")
     plain = dep._typed(plain.withColumnRenamed("interest_rate", "dly_interest_rate"), dep.DETAIL_SCHEMA)
     assert_same_rows(salted.collect(), plain.collect(), "single date")
+
+
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+
+
+def _even_rows(spark):
+    """6000 account-days of one deposit row each, made up for the test; none is hot."""
+    return spark.range(6000).selectExpr(
+        "CAST(id % 2000 AS STRING) cif", "CAST(id % 2000 AS STRING) cid", "'active' status", "CAST(id AS DECIMAL(18,2)) balance",
+        "CAST(1 + id % 2000 % 12 AS STRING) type", "date_add(DATE'2025-01-01', CAST(id % 2000 % 30 AS INT)) close_date", "CAST(1 AS DECIMAL(9,4)) interest_rate",
+        "date_add(DATE'2024-03-01', CAST(id DIV 2000 AS INT)) cob_dt")
+
+
+def test_deposit_rows_without_a_hot_key_move_once(spark):
+    deposits, transfers = _even_rows(spark), spark.createDataFrame([], TRF)
+    details = dep.deposit_details(deposits, transfers)
+    assert _exchanges(details) == 2  # one for the deposits, one for the transfers
+    assert details.count() == 6000
+
+
+def test_hot_keys_with_nulls_and_copies(spark):
+    rows = spark.createDataFrame([("a", None)] * 30 + [("b", 1)] * 30 + [(f"c{i}", i) for i in range(1940)], "k string, n int")
+    assert {tuple(r) for r in hot_keys(rows, ["k", "n"], 0.01).collect()} == {("a", None), ("b", 1)}
+    assert hot_keys(rows, ["k", "n"], 0.02).isEmpty() and hot_keys(rows.limit(0), ["k"]).isEmpty()
