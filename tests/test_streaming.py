@@ -161,3 +161,33 @@ def test_bounded_state_gives_the_same_totals_without_late_rows(spark, sf001, scr
     facts.run_net_transfers(stream_table(spark, sf001, "dda_transfers"), sink, chk, lateness="400 days")
     got = facts.read_net_transfers(spark, sink).collect()
     assert_same_rows(got, duck(sf001, reference_sql("stream_net_transfers")), "bounded state")
+
+
+def _deposit_batches(spark, scratch, days, lateness=None):
+    """One run per day of `days`, each with two rows of one position and a transfer, made up for the test."""
+    source, sink, chk = (os.path.join(scratch, n) for n in ("src", "out", "chk"))
+    for i, day in enumerate(days):
+        rows = spark.range(2).selectExpr(
+            "'c' cif", "'a' cid", "'active' status", "CAST(5 AS DECIMAL(18,2)) balance", "'6' type", "DATE'2024-12-31' close_date",
+            "CAST(2 AS DECIMAL(9,4)) interest_rate", f"DATE'{day}' cob_dt")
+        moved = spark.range(1).selectExpr(
+            "'c' cif", "'a' cid", "CAST(NULL AS STRING) from_cid", "'a' to_cid", "CAST(3 AS DECIMAL(18,2)) amount",
+            f"TIMESTAMP_NTZ'{day} 09:00:00' event_ts", f"DATE'{day}' cob_dt")
+        streams = []
+        for name, df in (("dep", rows), ("trf", moved)):
+            df.coalesce(1).write.parquet(os.path.join(source, name, str(i)))
+            streams.append(spark.readStream.schema(df.schema).parquet(os.path.join(source, name, "*")))
+        facts.run_deposit_details(*streams, sink, chk, lateness)
+    found = facts.read_deposit_details(spark, sink).collect()
+    return {str(r.cob_dt): (r.dly_short_term_deposit, r.dly_funs_transfer, r.dly_profits) for r in found}
+
+
+def test_deposit_fact_adds_up_over_batches_without_state_in_memory(spark, scratch):
+    got = _deposit_batches(spark, scratch, ["2024-03-01", "2024-03-20", "2024-03-01"])
+    assert got == {"2024-03-01": (20, 6, 40), "2024-03-20": (10, 3, 20)}
+    assert not os.path.exists(os.path.join(scratch, "chk", "state"))
+
+
+def test_deposit_fact_leaves_out_dates_past_the_lateness_bound(spark, scratch):
+    got = _deposit_batches(spark, scratch, ["2024-03-01", "2024-03-20", "2024-03-01", "2024-03-15"], "7 days")
+    assert got == {"2024-03-01": (10, 3, 20), "2024-03-20": (10, 3, 20), "2024-03-15": (10, 3, 20)}
