@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotally.session import work_dir
+from depotally.sources.sinks import by_partition
 
 
 def overwrite_table_dates(df: DataFrame, table: str, date_col: str = "cob_dt") -> None:
     """Replace the dates present in `df`, matching columns by name; other dates keep their rows."""
     spark = df.sparkSession
+    df = by_partition(df, date_col)
     if not spark.catalog.tableExists(table):
         df.write.partitionBy(date_col).format("parquet").saveAsTable(table)
         return
