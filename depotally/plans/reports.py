@@ -16,6 +16,7 @@ from depotally.functions.deposits import is_demand, is_term, term_months
 from depotally.operators.changes import load_steps
 from depotally.operators.periods import attach_prior_day
 from depotally.operators.quality import union_all
+from depotally.operators.skew import gather
 from depotally.plans import deposits as dep
 from depotally.plans.dimensions import curated_customer_history
 from depotally.sources.catalog import ACCOUNT, DATED_TABLE_KEYS, POSITION, read_table
@@ -246,7 +247,7 @@ def unknown_deposit_types(deposits: DataFrame) -> DataFrame:
 # -- day-over-day comparisons -------------------------------------------------------
 
 def balance_movements(deposits: DataFrame) -> DataFrame:
-    daily = deposits.groupBy(*POSITION, "cob_dt").agg(F.sum("balance").alias("balance"))
+    daily = gather(deposits, POSITION).groupBy(*POSITION, "cob_dt").agg(F.sum("balance").alias("balance"))
     paired = attach_prior_day(daily, POSITION, ["balance"])
     return paired.select(*POSITION, "cob_dt",
                          F.col("_prev_balance").cast("decimal(28,2)").alias("balance_prev"),

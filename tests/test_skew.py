@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from depotally.operators import skew
 from depotally.operators.skew import hot_keys
 from depotally.plans import deposits as dep
+from depotally.plans import reports
 
 DEP = ("cif string, cid string, status string, balance decimal(18,2), type string, close_date date, "
        "interest_rate decimal(9,4), cob_dt date")
@@ -74,3 +76,15 @@ def test_hot_keys_with_nulls_and_copies(spark):
     rows = spark.createDataFrame([("a", None)] * 30 + [("b", 1)] * 30 + [(f"c{i}", i) for i in range(1940)], "k string, n int")
     assert {tuple(r) for r in hot_keys(rows, ["k", "n"], 0.01).collect()} == {("a", None), ("b", 1)}
     assert hot_keys(rows, ["k", "n"], 0.02).isEmpty() and hot_keys(rows.limit(0), ["k"]).isEmpty()
+
+
+def test_larger_tables_are_gathered_in_more_tasks(spark, monkeypatch):
+    rows = _even_rows(spark)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    assert skew.gather(rows, dep.ACCOUNT_DAY).rdd.getNumPartitions() == 60
+
+
+def test_balance_movements_move_deposit_rows_once(spark):
+    movements = reports.balance_movements(_even_rows(spark))
+    assert _exchanges(movements) == 1
+    assert movements.count() == 4000
