@@ -380,7 +380,7 @@ def query_customer_deposit_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def query_portfolio_daily_totals(spark: SparkSession, base: str) -> DataFrame:
-    return portfolio_daily_totals(dep.position_totals(_t(spark, base, "deposit_daily")))
+    return portfolio_daily_totals(dep.position_totals(gather(_t(spark, base, "deposit_daily"), ACCOUNT_DAY)))
 
 
 def query_deposit_bridge_monthly(spark: SparkSession, base: str) -> DataFrame:
