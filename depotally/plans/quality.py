@@ -70,5 +70,6 @@ def query_check_deposit_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def query_check_deposit_summary(spark: SparkSession, base: str) -> DataFrame:
-    details = dep.query_deposit_details(spark, base)
-    return q.check_load(details, dep.deposit_summary(details), "cid")
+    details = dep.deposit_details(read_table(spark, base, "deposit_daily"), read_table(spark, base, "dda_transfers"),
+                                  by_position=True)
+    return q.check_load(details, dep.deposit_summary(details, by_position=True), "cid")

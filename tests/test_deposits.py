@@ -159,6 +159,11 @@ def test_summary_windows_share_one_shuffle_and_sort(spark, sf001):
     assert window_part.count("Window [") == 4 and window_part.count("Sort [") == 1
 
 
+def test_each_measure_is_added_up_once_for_all_periods(spark, sf001):
+    plan = dep.query_deposit_summary_null_gaps(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sum(") - plan.count("sum(CASE") - plan.count("sum(balance") <= 2 * len(dep.SUMMARY_MEASURES) + 2
+
+
 def test_term_months_reads_whole_numbers_only(spark):
     types = ["12", " 6 ", "+3", "-1", "DDL", "x", "12M", "1.5", "", "99999999999", None]
     rows = spark.createDataFrame([(t,) for t in types], "type string")
