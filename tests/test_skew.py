@@ -72,6 +72,12 @@ def test_deposit_rows_without_a_hot_key_move_once(spark):
     assert details.count() == 6000
 
 
+def test_rows_move_to_their_position_in_more_tasks_for_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    details = dep.deposit_details(_even_rows(spark), spark.createDataFrame([], TRF), by_position=True)
+    assert details.rdd.getNumPartitions() == 60
+
+
 def test_hot_keys_with_nulls_and_copies(spark):
     rows = spark.createDataFrame([("a", None)] * 30 + [("b", 1)] * 30 + [(f"c{i}", i) for i in range(1940)], "k string, n int")
     assert {tuple(r) for r in hot_keys(rows, ["k", "n"], 0.01).collect()} == {("a", None), ("b", 1)}
