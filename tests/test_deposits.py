@@ -168,3 +168,22 @@ def test_term_months_reads_whole_numbers_only(spark):
     types = ["12", " 6 ", "+3", "-1", "DDL", "x", "12M", "1.5", "", "99999999999", None]
     rows = spark.createDataFrame([(t,) for t in types], "type string")
     assert [r[0] for r in rows.select(term_months()).collect()] == [12, 6, 3, -1] + [None] * 7
+
+
+def test_summary_of_one_date_equals_the_running_one_without_windows(spark):
+    # made up: 1500 accounts with gaps, repeated rows, conflicting rates and missing balances; some have transfers
+    deposits = spark.range(1500 * 60).selectExpr(
+        "CAST(id % 1500 DIV 2 AS STRING) cif", "CAST(id % 1500 AS STRING) cid", "'active' status",
+        "IF(id % 11 = 0, NULL, CAST(id AS DECIMAL(18,2))) balance", "IF(id % 3 = 0, 'DDL', CAST(id % 3 * 9 AS STRING)) type",
+        "DATE'2025-01-01' close_date", "CAST(IF(id % 1500 = 7, id DIV 1500 % 2, 3) AS DECIMAL(9,4)) interest_rate",
+        "date_add(DATE'2024-03-20', CAST(IF(id % 1500 < 20, id DIV 3000, id DIV 1500) AS INT)) cob_dt").where("cid % 5 > 0 OR day(cob_dt) <> 2")
+    transfers = deposits.where("cid % 4 = 0 AND day(cob_dt) % 2 = 0").selectExpr(
+        "cif", "cid", "IF(cid % 8 = 0, cid, NULL) from_cid", "NULL to_cid", "CAST(5 AS DECIMAL(18,2)) amount",
+        "TIMESTAMP_NTZ'2024-04-01 00:00:00' event_ts", "cob_dt")
+    day = "2024-04-10"
+    got = dep.deposit_summary_asof(deposits, transfers, day)
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
+    details = dep.deposit_details(deposits, transfers, "2024-01-01", day)
+    want = dep.deposit_summary(details).where(F.col("cob_dt") == day)
+    assert got.dtypes == want.dtypes and want.count() > 1400
+    assert_same_rows(got.collect(), want.collect(), day)
