@@ -58,8 +58,27 @@ def null_profile(df: DataFrame, table_name: str, date_col: str = "cob_dt") -> Da
                        (F.col("non_null") > 0).alias("passed"))
 
 
+# Columns whose presence fits into one BIGINT.
+_FLAGS = 62
+
+
+def _present_flags(columns: list[str]) -> dict[str, Column]:
+    """Per 62 columns one number with a bit for each that has a value in the group.
+
+    Distinct keys are counted from one row per key and date; numbers for each column would make these rows several
+    times as large.
+    """
+    def bit(i: int) -> Column:
+        return F.when(F.col(columns[i]).isNotNull(), F.lit(1 << i % _FLAGS).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return {f"_present_{k}": F.bit_or(reduce(Column.bitwiseOR, map(bit, range(k, min(k + _FLAGS, len(columns))))))
+            for k in range(0, len(columns), _FLAGS)}
+
+
 def _all_null_columns(columns: list[str]) -> Column:
-    names = F.array(*[F.when(F.coalesce(F.col(f"_nn_{c}"), F.lit(0)) == 0, F.lit(c)) for c in columns])
+    def missing(i: int) -> Column:
+        flags = F.coalesce(F.col(f"_present_{i - i % _FLAGS}"), F.lit(0))
+        return flags.bitwiseAND(F.lit(1 << i % _FLAGS).cast("bigint")) == 0
+    names = F.array(*[F.when(missing(i), F.lit(c)) for i, c in enumerate(columns)])
     return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
 
 
@@ -75,7 +94,7 @@ def check_load(source: DataFrame, target: DataFrame, key: str,
         F.count(F.lit(1)).alias("source_rows"), distinct_with_null(key).alias("source_keys"))
     tgt = target.groupBy(F.col(date_col).alias("cob_dt")).agg(
         F.count(F.lit(1)).alias("target_rows"), distinct_with_null(key).alias("target_keys"),
-        *[F.count(F.col(c)).alias(f"_nn_{c}") for c in target.columns])
+        *[flags.alias(n) for n, flags in _present_flags(target.columns).items()])
     joined = src.join(tgt, "cob_dt", "left")
     target_rows = F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint")
     target_keys = F.coalesce(F.col("target_keys"), F.lit(0)).cast("bigint")

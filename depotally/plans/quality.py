@@ -70,6 +70,7 @@ def query_check_deposit_details(spark: SparkSession, base: str) -> DataFrame:
 
 
 def query_check_deposit_summary(spark: SparkSession, base: str) -> DataFrame:
-    details = dep.deposit_details(read_table(spark, base, "deposit_daily"), read_table(spark, base, "dda_transfers"),
-                                  by_position=True)
-    return q.check_load(details, dep.deposit_summary(details, by_position=True), "cid")
+    tables = read_table(spark, base, "deposit_daily"), read_table(spark, base, "dda_transfers")
+    # Only the summary needs the rows of a position in one task; counting the details doesn't.
+    summary = dep.deposit_summary(dep.deposit_details(*tables, by_position=True), by_position=True)
+    return q.check_load(dep.deposit_details(*tables), summary, "cid")

@@ -64,6 +64,18 @@ def test_check_reports_each_fault(spark):
         raise_on_failure(check_load(source, lost_row, "k"))
 
 
+def test_check_of_a_wide_table_moves_one_number_for_many_columns(spark):
+    # made up: every third column is empty on one of two dates
+    names = [f"c{i:02d}" for i in range(70)]
+    rows = spark.range(40).selectExpr("CAST(id AS STRING) k", "date_add(DATE'2024-01-01', CAST(id % 2 AS INT)) cob_dt",
+                                      *[f"IF({i} % 3 = 0 AND id % 2 = 0, NULL, id) {c}" for i, c in enumerate(names)])
+    checks = check_load(rows, rows, "k")
+    assert checks._jdf.queryExecution().optimizedPlan().toString().count("count(") <= 4
+    empty, full = checks.orderBy("cob_dt").collect()
+    assert empty.null_columns == names[::3] and not empty.passed
+    assert full.null_columns == [] and full.passed and full.target_keys == 20
+
+
 def test_lineage_cycles_and_levels(spark):
     edges = spark.createDataFrame([
         ("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"), ("a", "b"),   # repeat counts once
