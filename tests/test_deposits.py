@@ -170,6 +170,11 @@ def test_term_months_reads_whole_numbers_only(spark):
     assert [r[0] for r in rows.select(term_months()).collect()] == [12, 6, 3, -1] + [None] * 7
 
 
+def test_term_months_needs_no_regular_expression(spark):
+    rows = spark.createDataFrame([("12",)], "type string").select(term_months())
+    assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString().upper()
+
+
 def test_summary_of_one_date_equals_the_running_one_without_windows(spark):
     # made up: 1500 accounts with gaps, repeated rows, conflicting rates and missing balances; some have transfers
     deposits = spark.range(1500 * 60).selectExpr(
