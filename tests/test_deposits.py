@@ -175,7 +175,8 @@ def test_term_months_needs_no_regular_expression(spark):
     assert "RLIKE" not in rows._jdf.queryExecution().optimizedPlan().toString().upper()
 
 
-def test_summary_of_one_date_equals_the_running_one_without_windows(spark):
+@pytest.mark.parametrize("gaps", ["zero", "null"])
+def test_summary_of_one_date_equals_the_running_one_without_windows(spark, gaps):
     # made up: 1500 accounts with gaps, repeated rows, conflicting rates and missing balances; some have transfers
     deposits = spark.range(1500 * 60).selectExpr(
         "CAST(id % 1500 DIV 2 AS STRING) cif", "CAST(id % 1500 AS STRING) cid", "'active' status",
@@ -186,9 +187,9 @@ def test_summary_of_one_date_equals_the_running_one_without_windows(spark):
         "cif", "cid", "IF(cid % 8 = 0, cid, NULL) from_cid", "NULL to_cid", "CAST(5 AS DECIMAL(18,2)) amount",
         "TIMESTAMP_NTZ'2024-04-01 00:00:00' event_ts", "cob_dt")
     day = "2024-04-10"
-    got = dep.deposit_summary_asof(deposits, transfers, day)
+    got = dep.deposit_summary_asof(deposits, transfers, day, gaps)
     assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
     details = dep.deposit_details(deposits, transfers, "2024-01-01", day)
-    want = dep.deposit_summary(details).where(F.col("cob_dt") == day)
+    want = dep.deposit_summary(details, gaps).where(F.col("cob_dt") == day)
     assert got.dtypes == want.dtypes and want.count() > 1400
     assert_same_rows(got.collect(), want.collect(), day)
