check_deposit_summary: gather deposit rows once for the summary

Symptom: check_deposit_summary shuffled the deposit rows by account and day, and then all details again by position for the summary's windows.
Evidence: over 5 million deposit rows (0.09 GB) it wrote 651 MB to shuffles, 213 MB of them for the second move; the largest task used 155 MB.
Fix: the summary's details are gathered by account and year in one shuffle, which the sums, the transfers and the windows all use. If an account would fill a task by itself, rows are spread by position as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1698 -> 1860 s, shuffle 6.77 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.80 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 671 MB; at 6 GB of input CPU 9862 -> 8716 s, shuffle 42.61 -> 22.25 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 10.84 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1874 -> 2106 s, shuffle 6.60 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.12 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -15,9 +15,10 @@ Where an account-day holds a large share of the rows, as a corporate account
 does in a single-date load, rows are combined map-side instead and that
 account-day is salted over several join partitions.
 The summary shuffles the details once on the position and runs the conflict
-check and all fifteen running windows over one sort.  The summary of a single
-date needs no running values: its rows are gathered by account and month, and
-only one row per position and month moves on.
+check and all fifteen running windows over one sort.  If deposit rows are
+gathered by account and year to begin with, it doesn't shuffle them again.
+The summary of a single date needs no running values: its rows are gathered by
+account and month, and only one row per position and month moves on.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ from depotally.operators.skew import HOT_SHARE, gather, hot_keys, tasks_for
 from depotally.sources.catalog import ACCOUNT, POSITION, read_table
 
 ACCOUNT_DAY = [*ACCOUNT, "cob_dt"]
-ACCOUNT_MONTH = [*ACCOUNT, "_month"]
 
 DETAIL_SCHEMA = [
     ("cif", "string"), ("cid", "string"), ("type", "string"), ("close_date", "date"),
@@ -136,7 +136,7 @@ def _with_measures(sums: DataFrame) -> DataFrame:
         daily_profit(balance=balance).alias("dly_profits"),
         (F.col("_rows") * days).alias("nbr_remain_day"),
         (F.col("_rows") * estimated_profit(days)).alias("es_profits"),
-        *[c for c in sums.columns if c in ("dly_funs_transfer", "_month")],
+        *[c for c in sums.columns if c in ("dly_funs_transfer", "_month", "_year")],
     )
 
 
@@ -147,8 +147,8 @@ def net_transfers(transfers: DataFrame, keys: list[str] = ACCOUNT_DAY) -> DataFr
 
 # Hot account-days are split over this many join partitions.
 HOT_SPLIT = 16
-# The rows of an account and month that hold more than this share of all rows aren't put into one task.
-MONTH_SHARE = 0.01
+# The rows of an account and month or year that hold more than this share of all rows aren't put into one task.
+PERIOD_SHARE = 0.01
 
 
 def hot_account_days(rows: DataFrame, share: float = HOT_SHARE) -> DataFrame:
@@ -196,41 +196,45 @@ def detail_rows(deposits: DataFrame, flows: DataFrame, copies: str | None = None
     return _typed(joined.withColumnRenamed("interest_rate", "dly_interest_rate"), DETAIL_SCHEMA)
 
 
-def _details_by_month(deposits: DataFrame, transfers: DataFrame) -> DataFrame:
-    """The deposit fact with its month in `_month` and the rows of an account and month in one task.
+def _details_by_period(deposits: DataFrame, transfers: DataFrame, unit: str) -> DataFrame:
+    """The deposit fact with the first day of its month or year, the `unit`, and the rows of an account and unit in one task.
 
-    If an account holds a large share of the rows, they are spread as usual.
+    If an account holds a large share of the rows, they are spread as usual: for a year by position.
     """
-    month = F.trunc("cob_dt", "month")
-    rows, moved = deposits.withColumn("_month", month), transfers.withColumn("_month", month)
-    if not hot_keys(rows, ACCOUNT_MONTH, MONTH_SHARE).isEmpty():
-        return deposit_details(deposits, transfers).withColumn("_month", month)
+    period, start = f"_{unit}", F.trunc("cob_dt", unit)
+    account_period = [*ACCOUNT, period]
+    rows, moved = deposits.withColumn(period, start), transfers.withColumn(period, start)
     tasks = max(tasks_for(deposits), tasks_for(transfers))
-    # At most 31 days each; a join by day would move the deposit rows again.
-    flows = (net_transfers(gather(moved, ACCOUNT_MONTH, tasks, MONTH_SHARE), [*ACCOUNT_MONTH, "cob_dt"])
-             .groupBy(*ACCOUNT_MONTH)
+    if unit == "year":
+        tasks *= 4  # They also sort their rows for the summary's windows, so they get fewer, to need no more memory.
+    share = min(PERIOD_SHARE, 1 / tasks)  # no account fills a task by itself
+    if not hot_keys(rows, account_period, share).isEmpty():
+        return deposit_details(deposits, transfers, by_position=unit == "year").withColumn(period, start)
+    # An entry for each day of the period at most; a join by day would move the deposit rows again.
+    flows = (net_transfers(gather(moved, account_period, tasks, share), [*account_period, "cob_dt"])
+             .where(F.col("cob_dt").isNotNull()).groupBy(*account_period)
              .agg(F.map_from_entries(F.collect_list(F.struct("cob_dt", "dly_funs_transfer"))).alias("_flows")))
-    keys = [*POSITION, "interest_rate", "cob_dt", "_month"]
-    sums = _sum_balances(rows.select(*keys, "balance").repartition(tasks, *ACCOUNT_MONTH), keys)
-    joined = (sums.join(flows.hint("shuffle_hash"), ACCOUNT_MONTH, "left")
+    keys = [*POSITION, "interest_rate", "cob_dt", period]
+    sums = _sum_balances(rows.select(*keys, "balance").repartition(tasks, *account_period), keys)
+    joined = (sums.join(flows.hint("shuffle_hash"), account_period, "left")
               .withColumn("dly_funs_transfer", F.col("_flows")[F.col("cob_dt")]))
     return _typed(_with_measures(joined).withColumnRenamed("interest_rate", "dly_interest_rate"),
-                  [*DETAIL_SCHEMA, ("_month", "date")])
+                  [*DETAIL_SCHEMA, (period, "date")])
 
 
 def deposit_details(deposits: DataFrame, transfers: DataFrame, first: str | None = None, last: str | None = None,
-                    by_position: bool = False, by_month: bool = False) -> DataFrame:
+                    by_position: bool = False, period: str | None = None) -> DataFrame:
     """The daily deposit fact, optionally for the dates first..last only.
 
     Each position row carries its account's net transfer of the day, NULL
     when the account had none; transfers of accounts without a position that
     day are dropped (see orphan_transfers).  See `detail_rows` for `by_position`.
-    With `by_month`, for a range of dates, rows are gathered by account and
-    month and have their month in `_month`.
+    With a `period` of "month" or "year", rows are gathered by account and
+    period and have its first day in `_month` or `_year`.
     """
     deposits, transfers = date_range(deposits, first, last), date_range(transfers, first, last)
-    if by_month:
-        return _details_by_month(deposits, transfers)
+    if period:
+        return _details_by_period(deposits, transfers, period)
     tasks = max(tasks_for(deposits), tasks_for(transfers))
     # A task holds few enough transfers to look them up in memory, which spares sorting both sides.
     flows = net_transfers(gather(transfers, ACCOUNT_DAY, tasks)).hint("shuffle_hash")
@@ -242,7 +246,7 @@ def mark_conflicts(details: DataFrame, by_position: bool) -> DataFrame:
     all_deposit = F.col("dly_casa") + F.col("dly_short_term_deposit") + F.col("dly_long_term_deposit")
     values = F.struct(*[m.column for m in SUMMARY_MEASURES if m.column != "dly_all_deposit"],
                       all_deposit.alias("dly_all_deposit"), "nbr_remain_day", "es_profits")
-    rows = details.select(*POSITION, "cob_dt", values.alias("_day"))
+    rows = details.select(*POSITION, "cob_dt", values.alias("_day"), *[c for c in details.columns if c == "_year"])
     base = with_period_starts(rows if by_position else rows.repartition(*POSITION))
     return base.withColumn("_rows", F.count(F.lit(1)).over(day_window(POSITION)))
 
@@ -265,8 +269,9 @@ def deposit_summary(details: DataFrame, gaps: str = "zero", by_position: bool =
     aside.  Averages divide by the calendar days elapsed in the period.  With
     gaps="null" a period value is NULL unless every day of the period so far
     has a row with a value.  `by_position` says that the details of each
-    position are in one task already.  With `day`, only its rows are returned,
-    from details of its year up to it that have their month in `_month`.
+    position, or of each position and the year in `_year`, are in one task
+    already.  With `day`, only its rows are returned, from details of its year
+    up to it that have their month in `_month`.
     """
     if day is not None:
         kept = _one_rate_on_each_day(details, day)
@@ -288,7 +293,7 @@ def deposit_summary_asof(deposits: DataFrame, transfers: DataFrame, day: str | d
     Reads the inputs from January 1 of the date's year, the longest period,
     so every earlier date of the year contributes, and keeps the date at the end.
     """
-    details = deposit_details(deposits, transfers, year_start(day), str(day), by_month=True)
+    details = deposit_details(deposits, transfers, year_start(day), str(day), period="month")
     return deposit_summary(details, gaps, day=str(day))
 
 

@@ -71,6 +71,6 @@ def query_check_deposit_details(spark: SparkSession, base: str) -> DataFrame:
 
 def query_check_deposit_summary(spark: SparkSession, base: str) -> DataFrame:
     tables = read_table(spark, base, "deposit_daily"), read_table(spark, base, "dda_transfers")
-    # Only the summary needs the rows of a position in one task; counting the details doesn't.
-    summary = dep.deposit_summary(dep.deposit_details(*tables, by_position=True), by_position=True)
+    # Only the summary needs the rows of a position and year in one task; counting the details doesn't.
+    summary = dep.deposit_summary(dep.deposit_details(*tables, period="year"), by_position=True)
     return q.check_load(dep.deposit_details(*tables), summary, "cid")

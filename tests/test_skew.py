@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from depotally.operators import skew
 from depotally.operators.skew import hot_keys
 from depotally.plans import deposits as dep
-from depotally.plans import reports
+from depotally.plans import quality, reports
+from tests.helpers import assert_same_rows
 
 DEP = ("cif string, cid string, status string, balance decimal(18,2), type string, close_date date, "
        "interest_rate decimal(9,4), cob_dt date")
@@ -94,3 +96,38 @@ def test_balance_movements_move_deposit_rows_once(spark):
     movements = reports.balance_movements(_even_rows(spark))
     assert _exchanges(movements) == 1
     assert movements.count() == 4000
+
+
+def test_summary_check_moves_deposit_rows_once_for_the_summary(spark, scratch):
+    _even_rows(spark).write.parquet(f"{scratch}/deposit_daily.parquet")
+    spark.createDataFrame([], TRF).write.parquet(f"{scratch}/dda_transfers.parquet")
+    plan = quality.query_check_deposit_summary(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 4
+    assert not re.search(r"Exchange hashpartitioning\(cif#\d+, cid#\d+, type", plan)
+
+
+def test_details_gathered_by_year_give_the_same_summary(spark):
+    # made up: 400 accounts around a new year with missing keys and dates, repeated rows, two rates on a day and missing balances
+    deposits = spark.range(400 * 30).selectExpr(
+        "IF(id % 400 = 1, NULL, CAST(id % 400 DIV 2 AS STRING)) cif", "IF(id % 400 = 2, NULL, CAST(id % 400 AS STRING)) cid",
+        "'active' status", "IF(id % 11 = 0, NULL, CAST(id AS DECIMAL(18,2))) balance",
+        "CASE id % 4 WHEN 0 THEN 'DDL' WHEN 1 THEN NULL ELSE CAST(id % 4 * 5 AS STRING) END type",
+        "IF(id % 400 = 3, NULL, DATE'2025-01-01') close_date", "CAST(IF(id % 400 = 7, id DIV 400 % 2, 3) AS DECIMAL(9,4)) interest_rate",
+        "IF(id % 97 = 0, NULL, date_add(DATE'2023-12-20', CAST(IF(id % 400 < 20, id DIV 800, id DIV 400) AS INT))) cob_dt")
+    transfers = deposits.where("cif % 3 = 0 OR cif IS NULL").selectExpr(
+        "cif", "cid", "IF(cid % 8 = 0, cid, NULL) from_cid", "NULL to_cid", "CAST(5 AS DECIMAL(18,2)) amount",
+        "TIMESTAMP_NTZ'2024-01-01 00:00:00' event_ts", "cob_dt")
+    by_year = dep.deposit_details(deposits, transfers, period="year")
+    assert _exchanges(by_year) == 2
+    want = dep.deposit_details(deposits, transfers)
+    assert_same_rows(by_year.drop("_year").collect(), want.collect(), "details")
+    assert_same_rows(dep.deposit_summary(by_year, by_position=True).collect(), dep.deposit_summary(want).collect(), "summary")
+
+
+def test_details_by_year_spread_an_account_that_holds_many_rows(spark):
+    # made up: one account has a tenth of the rows, in many positions
+    deposits = _even_rows(spark).selectExpr("IF(balance % 10 = 0, 'x', cif) cif", "IF(balance % 10 = 0, 'x', cid) cid", "status", "balance", "type",
+                                            "date_add(close_date, CAST(balance AS INT)) close_date", "interest_rate", "cob_dt")
+    by_year = dep.deposit_details(deposits, spark.createDataFrame([], TRF), period="year")
+    plan = by_year._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(cif#\d+, cid#\d+, type", plan) and by_year.count() == 6000
