@@ -131,3 +131,10 @@ def test_details_by_year_spread_an_account_that_holds_many_rows(spark):
     by_year = dep.deposit_details(deposits, spark.createDataFrame([], TRF), period="year")
     plan = by_year._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(cif#\d+, cid#\d+, type", plan) and by_year.count() == 6000
+
+
+def test_rows_without_a_hot_key_are_read_once_to_find_that_out(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(4000), 2).map(lambda i: (read.add(1), (i,))[1]), "k int")
+    assert hot_keys(rows, ["k"], 0.01).isEmpty()
+    assert read.value == 4000
