@@ -138,3 +138,10 @@ def test_rows_without_a_hot_key_are_read_once_to_find_that_out(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize(range(4000), 2).map(lambda i: (read.add(1), (i,))[1]), "k int")
     assert hot_keys(rows, ["k"], 0.01).isEmpty()
     assert read.value == 4000
+
+
+def test_rows_are_read_once_before_they_are_gathered(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(4000), 2).map(lambda i: (read.add(1), (i,))[1]), "k int")
+    gathered = skew.gather(rows, ["k"])
+    assert read.value == 4000 and gathered.count() == 4000

@@ -191,3 +191,18 @@ def test_deposit_fact_adds_up_over_batches_without_state_in_memory(spark, scratc
 def test_deposit_fact_leaves_out_dates_past_the_lateness_bound(spark, scratch):
     got = _deposit_batches(spark, scratch, ["2024-03-01", "2024-03-20", "2024-03-01", "2024-03-15"], "7 days")
     assert got == {"2024-03-01": (10, 3, 20), "2024-03-20": (10, 3, 20), "2024-03-15": (10, 3, 20)}
+
+
+def test_streamed_positions_join_their_transfers_without_moving_again(spark, scratch):
+    # made up: sums of one batch, 3000 positions without a hot account-day and a transfer for each third of them
+    keys = ["CAST(id AS STRING) cif", "CAST(id AS STRING) cid"]
+    positions = spark.range(3000).selectExpr(
+        *keys, "'DDL' type", "DATE'2025-01-01' close_date", "CAST(1 AS DECIMAL(9,4)) interest_rate", "DATE'2024-03-01' cob_dt",
+        "false is_transfer", "CAST(id AS DECIMAL(28,2)) amount", "1L copies")
+    flows = positions.where("cid % 3 = 0").withColumns({
+        "type": F.lit(None).cast("string"), "close_date": F.lit(None).cast("date"),
+        "interest_rate": F.lit(None).cast("decimal(9,4)"), "is_transfer": F.lit(True)})
+    positions.unionByName(flows).write.parquet(f"{scratch}/sums/batch_id=0")
+    details = facts.read_deposit_details(spark, f"{scratch}/sums")
+    assert details._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 2
+    assert details.count() == 3000 and details.where("dly_funs_transfer = dly_casa").count() == 1000
